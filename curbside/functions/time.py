@@ -62,8 +62,9 @@ def utc_iso_weekday(ts: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (floor), NULL if either is NULL."""
-    return F.floor((F.unix_micros(end) - F.unix_micros(start)) / F.lit(MICROS_PER_SECOND)).cast("long")
+    """Whole seconds from ``start`` to ``end``, truncated toward zero; NULL if
+    either is NULL."""
+    return ((F.unix_micros(end) - F.unix_micros(start)) / F.lit(MICROS_PER_SECOND)).cast("long")
 
 
 def batch_label(landed_at: Column) -> Column:

@@ -18,7 +18,6 @@ from curbside.schemas import OCCUPANCY
 from curbside.sources import storage
 
 PARTITION_COL = "event_date"
-STORED_SCHEMA = StructType(list(OCCUPANCY.fields) + [StructField(PARTITION_COL, DateType(), True)])
 
 # Beyond this many distinct event dates in one batch the target is not pruned
 # by date (the pruning list would outgrow its use).
@@ -29,16 +28,22 @@ def history_exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(spark, f"{path}/_SUCCESS") or storage.exists(spark, path)
 
 
-def read_history(spark: SparkSession, path: str, with_partition: bool = False) -> DataFrame:
-    """Read the stored history (3 columns, or 4 with ``event_date``)."""
-    df = spark.read.schema(STORED_SCHEMA).parquet(path)
+def stored_schema(schema: StructType = OCCUPANCY) -> StructType:
+    return StructType(list(schema.fields) + [StructField(PARTITION_COL, DateType(), True)])
+
+
+def read_history(spark: SparkSession, path: str, with_partition: bool = False,
+                 schema: StructType = OCCUPANCY) -> DataFrame:
+    """Read a stored insert-only table (the history by default), optionally
+    with its ``event_date`` partition column."""
+    df = spark.read.schema(stored_schema(schema)).parquet(path)
     return df if with_partition else df.drop(PARTITION_COL)
 
 
-def ensure_history(spark: SparkSession, path: str) -> None:
-    """Create an empty history table if none exists."""
+def ensure_history(spark: SparkSession, path: str, schema: StructType = OCCUPANCY) -> None:
+    """Create an empty table if none exists."""
     if not history_exists(spark, path):
-        (spark.createDataFrame([], STORED_SCHEMA).write.mode("ignore")
+        (spark.createDataFrame([], stored_schema(schema)).write.mode("ignore")
          .partitionBy(PARTITION_COL).parquet(path))
 
 
@@ -50,26 +55,51 @@ def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return b.join(t, cond, "left_anti").select("b.*")
 
 
-def merge_into_history(batch: DataFrame, path: str) -> bool:
-    """Insert the batch's new keys into the history at ``path``.
+def batch_dates(batch: DataFrame) -> list | None:
+    """Distinct event dates of a batch (None when too many to prune by)."""
+    dates = [r[0] for r in batch.select(utc_date(F.col("event_timestamp")).alias("d")).distinct()
+             .limit(MAX_PRUNED_DATES + 1).collect()]
+    return dates if len(dates) <= MAX_PRUNED_DATES else None
+
+
+def prune_to_dates(stored: DataFrame, dates: list | None) -> DataFrame:
+    """Keep the partitions of ``dates`` and the NULL-date partition."""
+    if dates is None:
+        return stored
+    known = [d for d in dates if d is not None]
+    return stored.where(F.col(PARTITION_COL).isin(known) | F.col(PARTITION_COL).isNull())
+
+
+def stored_rows_for(batch: DataFrame, path: str, schema: StructType = OCCUPANCY) -> DataFrame:
+    """The stored rows of the keys present in ``batch`` (the authoritative
+    version of each key), reading only the batch's date partitions."""
+    spark = batch.sparkSession
+    stored = prune_to_dates(read_history(spark, path, with_partition=True, schema=schema), batch_dates(batch))
+    keys = batch.select("spaceid", "event_timestamp").distinct().alias("k")
+    s = stored.alias("s")
+    cond = (F.col("s.spaceid").eqNullSafe(F.col("k.spaceid"))
+            & F.col("s.event_timestamp").eqNullSafe(F.col("k.event_timestamp")))
+    return s.join(keys, cond, "left_semi").select(*[f.name for f in schema.fields])
+
+
+def merge_into_history(batch: DataFrame, path: str, schema: StructType = OCCUPANCY) -> bool:
+    """Insert the batch's new keys into the insert-only table at ``path``.
 
-    ``batch`` holds deduplicated ``spaceid, occupancystate, event_timestamp``
-    rows. A batch with no rows creates and changes nothing (returns False).
-    Stored rows are never updated or deleted.
+    ``batch`` holds rows deduplicated on ``(spaceid, event_timestamp)`` with
+    the columns of ``schema`` (the history's by default). A batch with no
+    rows creates and changes nothing (returns False). Stored rows are never
+    updated or deleted.
     """
     spark = batch.sparkSession
-    batch = batch.select("spaceid", "occupancystate", "event_timestamp") \
+    batch = batch.select(*[f.name for f in schema.fields]) \
         .withColumn(PARTITION_COL, utc_date(F.col("event_timestamp")))
     batch = batch.persist()
     try:
         if batch.isEmpty():
             return False
-        ensure_history(spark, path)
-        stored = read_history(spark, path, with_partition=True)
-        dates = [r[0] for r in batch.select(PARTITION_COL).distinct().limit(MAX_PRUNED_DATES + 1).collect()]
-        if len(dates) <= MAX_PRUNED_DATES:
-            known = [d for d in dates if d is not None]
-            stored = stored.where(F.col(PARTITION_COL).isin(known) | F.col(PARTITION_COL).isNull())
+        ensure_history(spark, path, schema)
+        stored = read_history(spark, path, with_partition=True, schema=schema)
+        stored = prune_to_dates(stored, batch_dates(batch))
         fresh = new_rows(batch, stored)
         fresh.write.mode("append").partitionBy(PARTITION_COL).parquet(path)
         return True

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.geo import EARTH_RADIUS_M, haversine_m, unit_vector
+from curbside.session import ensure_checkpoint_dir
 
 BASE_EDGE_M = 25.0
 _OFFSETS = [list(o) for o in itertools.product((-1, 0, 1), repeat=3)]
@@ -101,6 +102,8 @@ def nearest_target(queries: DataFrame, targets: DataFrame, *, key: list[str], q_
     target would then also be within the edge, so it was a candidate too. A
     row therefore meets only targets within about twice its nearest distance.
     """
+    if checkpoint:
+        ensure_checkpoint_dir(queries.sparkSession)
     pending = queries.select(*key, q_lat, q_lng).where(F.col(q_lat).isNotNull() & F.col(q_lng).isNotNull())
     tgt = targets.select(t_id, t_lat, t_lng).where(F.col(t_lat).isNotNull() & F.col(t_lng).isNotNull())
     found = None

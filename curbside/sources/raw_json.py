@@ -59,7 +59,7 @@ def document_elements(docs: DataFrame) -> DataFrame:
 def field_text(element: Column, name: str) -> Column:
     """A field as text: strings as is, numbers as their JSON text, missing or
     null as NULL."""
-    value = F.try_variant_get(element, f"$.{name}")
+    value = F.try_variant_get(element, f"$.{name}", "variant")
     return F.when(_is_object(element), F.try_variant_get(value, "$", "string"))
 
 
@@ -82,7 +82,7 @@ def validate_documents(docs: DataFrame) -> DataFrame:
     """
     el = document_elements(docs)
     e = F.col("element")
-    vals = {f: F.try_variant_get(e, f"$.{f}") for f in FIELDS}
+    vals = {f: F.try_variant_get(e, f"$.{f}", "variant") for f in FIELDS}
     missing = None
     wrong = None
     for v in vals.values():

@@ -37,7 +37,7 @@ def _all_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(set(out) | set(committed_versions(spark, table)))
 
 
-def publish(df: DataFrame, table: str, partition_by: list[str] | None = None) -> int:
+def publish(df: DataFrame, table: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> int:
     """Write ``df`` as the next version of ``table`` and make it visible.
 
     Single writer per table (callers hold the run lock). Returns the version.
@@ -48,7 +48,7 @@ def publish(df: DataFrame, table: str, partition_by: list[str] | None = None) ->
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(_vdir(table, version))
+    writer.format(fmt).save(_vdir(table, version))
     storage.write_marker(spark, f"{table}/{COMMITTED}/{version:06d}")
     return version
 
@@ -68,7 +68,7 @@ def latest_version(spark: SparkSession, table: str) -> int | None:
 
 
 def read_version(spark: SparkSession, table: str, version: int | None = None,
-                 schema: StructType | None = None) -> DataFrame:
+                 schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
     """Read a committed version (the newest when ``version`` is None).
 
     Raises FileNotFoundError when no committed version exists, or the pinned
@@ -84,4 +84,4 @@ def read_version(spark: SparkSession, table: str, version: int | None = None,
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(_vdir(table, version))
+    return reader.format(fmt).load(_vdir(table, version))
