@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside.jobs.common import enriched, history, inventory, tables
 from curbside.operators.spells import state_spells
-from curbside.plans import analytics, reports
+from curbside.plans import analytics, forecast, reports
 from curbside.plans.search import current_rows
 
 
@@ -112,3 +112,8 @@ def latest_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_extract(spark: SparkSession, folder: str) -> DataFrame:
     return reports.inventory_extract(tables(spark, folder).meter_inventory)
+
+
+def forecast_vacancy(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_vacancy(occupancy_by_blockface_hour(spark, folder), history(spark, folder),
+                                     inventory(spark, folder))

@@ -9,7 +9,7 @@ from curbside.functions.time import utc_instant
 from curbside.jobs.common import enriched, history, inventory, new_warehouse, tables
 from curbside.operators.latest import latest_per_key
 from curbside.plans import pipeline, search
-from curbside.plans.geocode import resolve_addresses, unresolved_addresses as unresolved_plan
+from curbside.plans.geocode import fuzzy_geocode as fuzzy_plan, resolve_addresses, unresolved_addresses as unresolved_plan
 from curbside.sources.versions import read_version
 from curbside.schemas import INVENTORY
 
@@ -106,3 +106,8 @@ def state_as_of(spark: SparkSession, folder: str, as_of: str = "2026-03-15 08:00
                                      & (F.col("event_timestamp") <= utc_instant(as_of)))
     return latest_per_key(h, "spaceid", "event_timestamp") \
         .select("spaceid", "occupancystate", F.col("event_timestamp").alias("since"))
+
+
+def fuzzy_geocode(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return fuzzy_plan(t.search_requests, t.address_candidates)

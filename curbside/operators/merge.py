@@ -101,7 +101,9 @@ def merge_into_history(batch: DataFrame, path: str, schema: StructType = OCCUPAN
         stored = read_history(spark, path, with_partition=True, schema=schema)
         stored = prune_to_dates(stored, batch_dates(batch))
         fresh = new_rows(batch, stored)
-        fresh.write.mode("append").partitionBy(PARTITION_COL).parquet(path)
+        # Rebalance on the partition column: adaptive execution packs small
+        # dates into few files and splits a large date across several tasks.
+        fresh.hint("rebalance", PARTITION_COL).write.mode("append").partitionBy(PARTITION_COL).parquet(path)
         return True
     finally:
         batch.unpersist()

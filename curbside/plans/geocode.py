@@ -49,3 +49,59 @@ def unresolved_addresses(requests: DataFrame, candidates: DataFrame,
             .groupBy("address_key")
             .agg(F.count(F.lit(1)).alias("requests"), F.countDistinct("session_id").alias("sessions"),
                  F.min("requested_at").alias("first_requested"), F.max("requested_at").alias("last_requested")))
+
+
+STREET_OF_KEY = r"(?U),\s*LOS ANGELES,\s*CA$"
+HOUSE_NUMBER = r"^([0-9]+)\b"
+
+
+def _street_text(text):
+    """Upper-cased, blank-collapsed address text without the locality."""
+    return F.regexp_replace(candidate_key(text), STREET_OF_KEY, "")
+
+
+def _block_key(street):
+    """Blocking key: the house number when there is one, else the first word."""
+    number = F.regexp_extract(street, HOUSE_NUMBER, 1)
+    return F.when(number != "", F.concat(F.lit("#"), number)).otherwise(F.split(street, " ")[0])
+
+
+def fuzzy_geocode(addresses: DataFrame, candidates: DataFrame, address_col: str = "address",
+                  min_score: float = 0.8, max_edits: int = 6) -> DataFrame:
+    """Resolve addresses, falling back to similarity for misspelt or partial
+    ones: ``address, address_key, lat, lng, score, method, resolved``.
+
+    Exact key matches come first (``method = 'exact'``, score 1). Others are
+    compared only with gazetteer entries sharing their house number (or first
+    word) -- a blocking join, never all pairs -- by edit distance relative to
+    the longer text, a candidate that extends the text counting as 0.9. The
+    best entry at or above ``min_score`` wins (ties to the smallest key);
+    ``method = 'fuzzy'``.
+    """
+    exact = resolve_addresses(addresses, candidates, address_col)
+    best = best_candidates(candidates).withColumn("street", _street_text(F.col("address_key"))) \
+        .withColumn("block", _block_key(F.col("street")))
+    todo = exact.where(~F.col("resolved") & (trim_space(F.col("address")) != "")).select(
+        "address", _street_text(F.col("address")).alias("q"))
+    todo = todo.withColumn("block", _block_key(F.col("q")))
+    pairs = todo.join(best.select(F.col("address_key").alias("cand_key"), "street", "block", "lat", "lng"), "block")
+    edits = F.levenshtein(F.col("q"), F.col("street"), max_edits)
+    longest = F.greatest(F.length("q"), F.length("street"))
+    score = F.when(edits >= 0, F.lit(1.0) - edits / longest).otherwise(F.lit(0.0))
+    score = F.greatest(score, F.when(F.col("street").startswith(F.col("q")) & (F.length("q") >= 5), F.lit(0.9))
+                       .otherwise(F.lit(0.0)))
+    scored = pairs.withColumn("score", score).where(F.col("score") >= F.lit(min_score))
+    pick = scored.groupBy("address").agg(
+        F.min(F.struct((-F.col("score")).alias("s"), F.col("cand_key").alias("k"), "lat", "lng")).alias("m"))
+    fuzzy = pick.select("address", F.col("m.k").alias("fkey"), F.col("m.lat").alias("flat"),
+                        F.col("m.lng").alias("flng"), (-F.col("m.s")).alias("fscore"))
+    out = exact.join(fuzzy, "address", "left")
+    hit = F.col("fkey").isNotNull()
+    return out.select(
+        "address",
+        F.when(F.col("resolved"), F.col("address_key")).otherwise(F.col("fkey")).alias("address_key"),
+        F.when(F.col("resolved"), F.col("lat")).otherwise(F.col("flat")).alias("lat"),
+        F.when(F.col("resolved"), F.col("lng")).otherwise(F.col("flng")).alias("lng"),
+        F.when(F.col("resolved"), F.lit(1.0)).otherwise(F.col("fscore")).alias("score"),
+        F.when(F.col("resolved"), F.lit("exact")).when(hit, F.lit("fuzzy")).alias("method"),
+        (F.col("resolved") | hit).alias("resolved"))
