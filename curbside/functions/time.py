@@ -21,14 +21,11 @@ def parse_event_time(text: Column) -> Column:
     """Event-time text to a UTC timestamp; anything malformed or impossible
     (``n/a``, empty, ``2026-02-30T...``, hour 24) gives NULL, never an error.
 
-    The fraction is cut to microseconds, Spark's timestamp precision.
+    One format check, then one parse: Spark's fraction pattern accepts 1 to 9
+    digits and keeps microseconds, Spark's timestamp precision.
     """
-    date_part = F.regexp_extract(text, EVENT_TIME_PATTERN, 1)
-    time_part = F.regexp_extract(text, EVENT_TIME_PATTERN, 2)
-    fraction = F.regexp_extract(text, EVENT_TIME_PATTERN, 4)
-    micros = F.substring(F.rpad(fraction, 6, "0"), 1, 6)
-    normalized = F.concat(date_part, F.lit(" "), time_part, F.lit("."), micros, F.lit("Z"))
-    parsed = F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSX"))
+    normalized = F.concat(F.translate(text, "T", " "), F.lit("Z"))
+    parsed = F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]X"))
     return F.when(text.rlike(EVENT_TIME_PATTERN), parsed)
 
 

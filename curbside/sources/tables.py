@@ -15,13 +15,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry per-row parsing work (time text, JSON documents).
+PARSED_TABLES = {"feed_events", "feed_documents", "chat_replies", "search_requests"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it has fewer input
+    splits than cores (one large file or row group is read by one task).
+    A large input already has many splits and is returned unchanged, so no
+    extra shuffle is paid at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` with its declared schema."""
+    """Read table ``name`` from ``folder`` with its declared schema; tables
+    with per-row parsing work are spread over the cores (see ``spread``)."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    return spread(df) if name in PARSED_TABLES else df
 
 
 class Tables:
