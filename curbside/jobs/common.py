@@ -1,33 +1,75 @@
-"""Derived tables shared by the jobs, built lazily from the source tables."""
+"""Derived tables shared by the jobs.
+
+The analytical jobs read the occupancy history, the inventory and the
+enriched table as stored tables -- as they would in production, where the
+scheduled refresh maintains them. The first job over a folder runs that
+refresh into a warehouse below ``spark.checkpoint.dir``; later jobs over the
+same, unchanged source files reuse it. A changed source file (size or
+modification time) gives a new warehouse.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.operators.clean import build_inventory, history_from_feed
-from curbside.operators.enrich import enrich_occupancy
+from curbside.operators.merge import ensure_history, read_history
+from curbside.plans import pipeline
 from curbside.plans.pipeline import Warehouse
-from curbside.session import ensure_checkpoint_dir, fresh_dir
-from curbside.sources.tables import Tables
+from curbside.schemas import INVENTORY
+from curbside.session import ensure_checkpoint_dir, fresh_dir, storage_root
+from curbside.sources import storage, versions
+from curbside.sources.tables import Tables, table_path
+
+_SOURCES = ("feed_events", "meter_inventory")
+_built: dict[tuple, Warehouse] = {}
+_lock = threading.Lock()
 
 
 def tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
+def _signature(spark: SparkSession, folder: str) -> str:
+    """Sizes and modification times of the source files of the warehouse."""
+    parts = []
+    for name in _SOURCES:
+        fs, p = storage._fs_and_path(spark, table_path(folder, name))
+        for st in fs.listStatus(p):
+            parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("|".join(sorted(parts)).encode()).hexdigest()
+
+
+def warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The refreshed warehouse of ``folder``'s current source files."""
+    key = (storage_root(spark), folder, _signature(spark, folder))
+    with _lock:
+        wh = _built.get(key)
+        if wh is None:
+            wh = new_warehouse(spark, "warehouse")
+            t = tables(spark, folder)
+            pipeline.load_occupancy(t.feed_events, wh)
+            ensure_history(spark, wh.occupancy)
+            pipeline.build_enriched(spark, t.meter_inventory, wh)
+            _built[key] = wh
+        return wh
+
+
 def history(spark: SparkSession, folder: str) -> DataFrame:
     """The occupancy history the hourly loads of the feed produce."""
-    return history_from_feed(tables(spark, folder).feed_events)
+    return read_history(spark, warehouse(spark, folder).occupancy)
 
 
 def inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated meter inventory."""
-    return build_inventory(tables(spark, folder).meter_inventory)
+    return versions.read_version(spark, warehouse(spark, folder).inventory, schema=INVENTORY)
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched history: every history row with its meter's location."""
-    return enrich_occupancy(history(spark, folder), inventory(spark, folder))
+    return pipeline.read_enriched(spark, warehouse(spark, folder))
 
 
 def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
