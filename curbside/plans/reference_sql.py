@@ -166,6 +166,99 @@ SELECT e.poller, e.hour_start FROM expected e
 WHERE NOT EXISTS (SELECT 1 FROM landed l WHERE l.poller IS NOT DISTINCT FROM e.poller AND l.hour_start = e.hour_start)
 """
 
+# State spells by the textbook window form (fine for checking; skew-prone at scale).
+SPELLS_CTE = r"""
+, ev AS (
+  SELECT spaceid, event_timestamp AS ts, occupancystate AS st FROM history
+  WHERE spaceid IS NOT NULL AND event_timestamp IS NOT NULL AND occupancystate IS NOT NULL),
+seq AS (
+  SELECT *, lag(st) OVER w AS prev, lead(ts) OVER w AS nxt
+  FROM ev WINDOW w AS (PARTITION BY spaceid ORDER BY ts)),
+grp AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR prev <> st THEN 1 ELSE 0 END)
+              OVER (PARTITION BY spaceid ORDER BY ts) AS g FROM seq),
+spells AS (
+  SELECT spaceid, min(st) AS occupancystate, min(ts) AS started,
+         CASE WHEN bool_or(nxt IS NULL) THEN NULL ELSE max(nxt) END AS ended, count(*) AS events
+  FROM grp GROUP BY spaceid, g)
+"""
+
+STATE_SPELLS_SQL = _with(SPELLS_CTE + """
+SELECT spaceid, occupancystate, started, ended, events,
+       CAST(trunc(epoch_us(ended - started) / 1000000.0) AS BIGINT) AS duration_seconds
+FROM spells""")
+
+SPACE_UTILIZATION_SQL = _with(SPELLS_CTE + """
+, obs AS (
+  SELECT spaceid, occupancystate,
+         epoch_us(coalesce(ended, (SELECT max(event_timestamp) FROM history)) - started) / 1000000.0 AS secs
+  FROM spells WHERE occupancystate IN ('VACANT', 'OCCUPIED')),
+per AS (
+  SELECT spaceid, sum(secs) AS observed_seconds,
+         sum(CASE WHEN occupancystate = 'OCCUPIED' THEN secs ELSE 0 END) AS occupied_seconds
+  FROM obs GROUP BY spaceid HAVING sum(secs) > 0)
+SELECT p.spaceid, i.blockface, observed_seconds, occupied_seconds, occupied_seconds / observed_seconds AS utilization
+FROM per p LEFT JOIN inventory i ON p.spaceid = i.spaceid""")
+
+DWELL_TIME_STATS_SQL = _with(SPELLS_CTE + """
+, stays AS (
+  SELECT i.blockface, CAST(trunc(epoch_us(s.ended - s.started) / 1000000.0) AS BIGINT) AS d
+  FROM spells s JOIN inventory i ON s.spaceid = i.spaceid
+  WHERE s.occupancystate = 'OCCUPIED' AND s.ended IS NOT NULL AND i.blockface IS NOT NULL)
+SELECT blockface, count(*) AS stays, avg(d) AS mean_seconds, quantile_cont(d, 0.5) AS median_seconds,
+       max(d) AS max_seconds
+FROM stays GROUP BY blockface""")
+
+TURNOVER_BY_BLOCKFACE_DAY_SQL = _with("""
+, ev AS (
+  SELECT spaceid, event_timestamp AS ts, occupancystate AS st,
+         lag(occupancystate) OVER (PARTITION BY spaceid ORDER BY event_timestamp) AS prev
+  FROM history WHERE spaceid IS NOT NULL AND event_timestamp IS NOT NULL AND occupancystate IS NOT NULL),
+meters AS (SELECT blockface, count(*) AS meters FROM inventory WHERE blockface IS NOT NULL GROUP BY blockface),
+arrivals AS (
+  SELECT i.blockface, CAST(e.ts AS DATE) AS day, count(*) AS arrivals
+  FROM ev e JOIN inventory i ON e.spaceid = i.spaceid
+  WHERE e.st = 'OCCUPIED' AND e.prev = 'VACANT' AND i.blockface IS NOT NULL GROUP BY 1, 2)
+SELECT a.blockface, a.day, a.arrivals, m.meters, a.arrivals / m.meters AS turnover
+FROM arrivals a JOIN meters m ON a.blockface = m.blockface""")
+
+FLAPPING_SENSORS_SQL = _with(SPELLS_CTE + """
+SELECT spaceid, CAST(started AS DATE) AS day,
+       count(*) FILTER (WHERE epoch_us(ended - started) < 60000000) AS short_spells, count(*) AS spells
+FROM spells WHERE ended IS NOT NULL GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE epoch_us(ended - started) < 60000000) >= 20""")
+
+OCCUPANCY_BY_HOUR_CTE = SPELLS_CTE + r"""
+, obs AS (
+  SELECT s.spaceid, s.occupancystate, s.started, i.blockface,
+         coalesce(s.ended, (SELECT max(event_timestamp) FROM history)) AS until
+  FROM spells s JOIN inventory i ON s.spaceid = i.spaceid
+  WHERE s.occupancystate IN ('VACANT', 'OCCUPIED') AND i.blockface IS NOT NULL),
+parts AS (
+  SELECT *, unnest(generate_series(date_trunc('hour', started), date_trunc('hour', until - INTERVAL 1 MICROSECOND),
+                                   INTERVAL 1 HOUR)) AS hour_start
+  FROM obs WHERE until > started),
+secs AS (
+  SELECT blockface, spaceid, occupancystate, hour_start,
+         epoch_us(least(until, hour_start + INTERVAL 1 HOUR) - greatest(started, hour_start)) / 1000000.0 AS secs
+  FROM parts),
+by_hour AS (
+  SELECT blockface, hour_start, sum(secs) AS observed_seconds,
+         sum(CASE WHEN occupancystate = 'OCCUPIED' THEN secs ELSE 0 END) AS occupied_seconds,
+         count(DISTINCT spaceid) AS spaces
+  FROM secs WHERE secs > 0 GROUP BY blockface, hour_start)
+"""
+
+OCCUPANCY_BY_BLOCKFACE_HOUR_SQL = _with(OCCUPANCY_BY_HOUR_CTE + """
+SELECT blockface, hour_start, observed_seconds, occupied_seconds,
+       occupied_seconds / observed_seconds AS occupancy_rate, spaces
+FROM by_hour""")
+
+HOUR_OF_WEEK_PROFILE_SQL = _with(OCCUPANCY_BY_HOUR_CTE + """
+SELECT blockface, CAST(isodow(hour_start) AS INTEGER) AS dow, CAST(hour(hour_start) AS INTEGER) AS hour,
+       sum(occupied_seconds) / sum(observed_seconds) AS occupancy_rate, count(*) AS hours_observed
+FROM by_hour GROUP BY 1, 2, 3""")
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 REFERENCE_SQL = {
     "load_occupancy": OCCUPANCY_HISTORY_SQL,
@@ -189,4 +282,11 @@ REFERENCE_SQL = {
     "geocode_addresses": GEOCODED_ADDRESSES_SQL,
     "spots_near_address": NEAREST_VACANT_TO_LANDMARK_SQL,
     "feed_gaps": FEED_GAPS_SQL,
+    "state_sessions": STATE_SPELLS_SQL,
+    "space_utilization": SPACE_UTILIZATION_SQL,
+    "dwell_time_stats": DWELL_TIME_STATS_SQL,
+    "turnover_by_blockface_day": TURNOVER_BY_BLOCKFACE_DAY_SQL,
+    "flapping_sensors": FLAPPING_SENSORS_SQL,
+    "occupancy_by_blockface_hour": OCCUPANCY_BY_BLOCKFACE_HOUR_SQL,
+    "hour_of_week_profile": HOUR_OF_WEEK_PROFILE_SQL,
 }
