@@ -156,6 +156,106 @@ SELECT spaceid, coalesce(nullif(blockface, ''), 'Unknown') AS address, latitude
        round(d, 1) AS distance_meters, occupancystate AS status, CAST(NULL AS VARCHAR) AS error
 FROM dist WHERE d <= 500 ORDER BY d, spaceid NULLS LAST, event_timestamp NULLS LAST LIMIT 5""")
 
+# Every proximity request against every matching history row, ranked per request.
+NEAREST_SPOTS_PER_REQUEST_SQL = _with(r"""
+, cand_keys AS (
+  SELECT upper(regexp_replace(trim(address_key, ' ' || chr(9) || chr(10) || chr(13)), '\s+', ' ', 'g')) AS address_key,
+         match_rank, lat, lng
+  FROM address_candidates WHERE lat IS NOT NULL AND lng IS NOT NULL),
+best AS (
+  SELECT address_key, lat, lng FROM (
+    SELECT *, row_number() OVER (PARTITION BY address_key ORDER BY match_rank, lat, lng) AS rn FROM cand_keys)
+  WHERE rn = 1),
+reqs AS (
+  SELECT request_id, coalesce(address, '') AS addr, coalesce(status, 'VACANT') AS want,
+         coalesce(max_results, 5) AS k, coalesce(radius_meters, 500.0) AS radius
+  FROM search_requests WHERE tool = 'find_parking_near_address'),
+r AS (
+  SELECT q.*, b.lat AS plat, b.lng AS plng,
+         trim(q.addr, ' ' || chr(9) || chr(10) || chr(13)) <> '' AND b.lat IS NOT NULL AS resolved
+  FROM reqs q LEFT JOIN best b
+    ON upper(regexp_replace(trim(q.addr, ' ' || chr(9) || chr(10) || chr(13)) || ', LOS ANGELES, CA', '\s+', ' ', 'g'))
+       = b.address_key),
+cand AS (
+  SELECT r.request_id, r.k, e.*, 2 * 6371008.8 * asin(least(1, sqrt(
+           pow(sin(radians(r.plat - e.latitude) / 2), 2)
+           + cos(radians(e.latitude)) * cos(radians(r.plat)) * pow(sin(radians(r.plng - e.longitude) / 2), 2)))) AS d,
+         r.radius
+  FROM r JOIN enriched e ON e.occupancystate = r.want
+  WHERE r.resolved AND e.latitude IS NOT NULL AND e.longitude IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY d, spaceid NULLS LAST, event_timestamp NULLS LAST) AS rank
+  FROM cand WHERE d <= radius)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, spaceid, coalesce(nullif(blockface, ''), 'Unknown') AS address,
+       latitude AS lat, longitude AS lng, round(d, 1) AS distance_meters, occupancystate AS status,
+       CAST(NULL AS VARCHAR) AS error
+FROM ranked WHERE rank <= k
+UNION ALL
+SELECT request_id, 1, NULL, NULL, NULL, NULL, NULL, NULL,
+       'Could not find coordinates for address: ' || addr || '. Try adding ''St'' or ''Ave''.'
+FROM r WHERE NOT resolved""")
+
+# All three tools for every logged call, by brute force, one result table.
+ANSWER_REQUESTS_SQL = _with(r"""
+, cand_keys AS (
+  SELECT upper(regexp_replace(trim(address_key, ' ' || chr(9) || chr(10) || chr(13)), '\s+', ' ', 'g')) AS address_key,
+         match_rank, lat, lng
+  FROM address_candidates WHERE lat IS NOT NULL AND lng IS NOT NULL),
+best AS (
+  SELECT address_key, lat, lng FROM (
+    SELECT *, row_number() OVER (PARTITION BY address_key ORDER BY match_rank, lat, lng) AS rn FROM cand_keys)
+  WHERE rn = 1),
+calls AS (
+  SELECT request_id, tool, coalesce(street_name, '') AS street, coalesce(address, '') AS addr,
+         coalesce(status, 'VACANT') AS want,
+         coalesce(max_results, CASE WHEN tool = 'get_unique_streets' THEN 20 ELSE 5 END) AS k,
+         coalesce(radius_meters, 500.0) AS radius
+  FROM search_requests),
+street_hits AS (
+  SELECT c.request_id, c.tool, c.k, e.*,
+         row_number() OVER (PARTITION BY c.request_id ORDER BY e.spaceid NULLS LAST, e.event_timestamp NULLS LAST) AS rank
+  FROM calls c JOIN enriched e ON e.occupancystate = c.want
+  WHERE c.tool = 'query_parking'
+    AND (c.street = '' OR upper(e.blockface) LIKE '%' || replace(upper(c.street), '\', '\\') || '%' ESCAPE '\')),
+streets AS (
+  SELECT blockface, row_number() OVER (ORDER BY blockface) AS rank
+  FROM (SELECT DISTINCT blockface FROM enriched WHERE blockface IS NOT NULL)),
+r AS (
+  SELECT q.*, b.lat AS plat, b.lng AS plng,
+         trim(q.addr, ' ' || chr(9) || chr(10) || chr(13)) <> '' AND b.lat IS NOT NULL AS resolved
+  FROM calls q LEFT JOIN best b
+    ON upper(regexp_replace(trim(q.addr, ' ' || chr(9) || chr(10) || chr(13)) || ', LOS ANGELES, CA', '\s+', ' ', 'g'))
+       = b.address_key
+  WHERE q.tool = 'find_parking_near_address'),
+near AS (
+  SELECT r.request_id, r.tool, r.k, r.radius, e.*, 2 * 6371008.8 * asin(least(1, sqrt(
+           pow(sin(radians(r.plat - e.latitude) / 2), 2)
+           + cos(radians(e.latitude)) * cos(radians(r.plat)) * pow(sin(radians(r.plng - e.longitude) / 2), 2)))) AS d
+  FROM r JOIN enriched e ON e.occupancystate = r.want
+  WHERE r.resolved AND e.latitude IS NOT NULL AND e.longitude IS NOT NULL),
+near_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY d, spaceid NULLS LAST, event_timestamp NULLS LAST) AS rank
+  FROM near WHERE d <= radius)
+SELECT request_id, tool, CAST(rank AS INTEGER) AS rank, spaceid,
+       coalesce(nullif(blockface, ''), 'Unknown Location') AS address, latitude AS lat, longitude AS lng,
+       CAST(NULL AS DOUBLE) AS distance_meters, occupancystate AS status, CAST(NULL AS VARCHAR) AS blockface,
+       CAST(NULL AS VARCHAR) AS error
+FROM street_hits WHERE rank <= k
+UNION ALL
+SELECT c.request_id, c.tool, CAST(s.rank AS INTEGER), NULL, NULL, NULL, NULL, NULL, NULL, s.blockface, NULL
+FROM calls c JOIN streets s ON s.rank <= c.k WHERE c.tool = 'get_unique_streets'
+UNION ALL
+SELECT request_id, tool, CAST(rank AS INTEGER), spaceid, coalesce(nullif(blockface, ''), 'Unknown'),
+       latitude, longitude, round(d, 1), occupancystate, NULL, NULL
+FROM near_ranked WHERE rank <= k
+UNION ALL
+SELECT request_id, tool, 1, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       'Could not find coordinates for address: ' || addr || '. Try adding ''St'' or ''Ave''.'
+FROM r WHERE NOT resolved
+UNION ALL
+SELECT request_id, tool, 1, NULL, NULL, NULL, NULL, NULL, NULL, NULL, 'Unknown tool'
+FROM calls WHERE tool IS NULL OR tool NOT IN ('query_parking', 'get_unique_streets', 'find_parking_near_address')""")
+
 FEED_GAPS_SQL = r"""
 WITH landed AS (
   SELECT DISTINCT nullif(regexp_extract(batch_file, '(poller-[^/]+)/', 1), '') AS poller,
@@ -289,4 +389,6 @@ REFERENCE_SQL = {
     "flapping_sensors": FLAPPING_SENSORS_SQL,
     "occupancy_by_blockface_hour": OCCUPANCY_BY_BLOCKFACE_HOUR_SQL,
     "hour_of_week_profile": HOUR_OF_WEEK_PROFILE_SQL,
+    "nearest_spots_per_request": NEAREST_SPOTS_PER_REQUEST_SQL,
+    "answer_requests": ANSWER_REQUESTS_SQL,
 }
