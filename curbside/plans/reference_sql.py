@@ -256,6 +256,90 @@ UNION ALL
 SELECT request_id, tool, 1, NULL, NULL, NULL, NULL, NULL, NULL, NULL, 'Unknown tool'
 FROM calls WHERE tool IS NULL OR tool NOT IN ('query_parking', 'get_unique_streets', 'find_parking_near_address')""")
 
+# Great-circle metres from point {a} to point {b}, in the same operation order as the Spark plans.
+_HAVERSINE = """2 * 6371008.8 * asin(least(1, sqrt(
+  pow(sin((radians({b}lat) - radians({a}lat)) / 2), 2)
+  + cos(radians({a}lat)) * cos(radians({b}lat)) * pow(sin((radians({b}lng) - radians({a}lng)) / 2), 2))))"""
+
+RESOLVED_POINTS_CTE = r"""
+, cand_keys AS (
+  SELECT upper(regexp_replace(trim(address_key, ' ' || chr(9) || chr(10) || chr(13)), '\s+', ' ', 'g')) AS address_key,
+         match_rank, lat, lng
+  FROM address_candidates WHERE lat IS NOT NULL AND lng IS NOT NULL),
+best AS (
+  SELECT address_key, lat, lng FROM (
+    SELECT *, row_number() OVER (PARTITION BY address_key ORDER BY match_rank, lat, lng) AS rn FROM cand_keys)
+  WHERE rn = 1),
+points AS (
+  SELECT a.address, b.lat, b.lng
+  FROM (SELECT DISTINCT address FROM search_requests
+        WHERE address IS NOT NULL AND trim(address, ' ' || chr(9) || chr(10) || chr(13)) <> '') a
+  JOIN best b ON upper(regexp_replace(trim(a.address, ' ' || chr(9) || chr(10) || chr(13)) || ', LOS ANGELES, CA',
+                                     '\s+', ' ', 'g')) = b.address_key)
+"""
+
+RADIUS_PAIRS_SQL = _with(RESOLVED_POINTS_CTE + """
+, m AS (SELECT spaceid, latitude AS mlat, longitude AS mlng FROM inventory
+        WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+d AS (SELECT p.address, m.spaceid, """ + _HAVERSINE.format(a="p.", b="m.m") + """ AS distance_meters
+      FROM points p, m)
+SELECT address, spaceid, distance_meters FROM d WHERE distance_meters <= 500""")
+
+METER_NEIGHBORS_SQL = _with("""
+, m AS (SELECT spaceid, latitude AS lat, longitude AS lng FROM inventory
+        WHERE spaceid IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+d AS (SELECT a.spaceid AS spaceid_a, b.spaceid AS spaceid_b, """ + _HAVERSINE.format(a="a.", b="b.") + """ AS distance_meters
+      FROM m a, m b WHERE a.spaceid <> b.spaceid)
+SELECT * FROM d WHERE distance_meters <= 50""")
+
+VACANCY_NEAR_ADDRESSES_SQL = _with(RESOLVED_POINTS_CTE + """
+, s AS (SELECT spaceid, occupancystate, latitude AS slat, longitude AS slng FROM current_state
+        WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+d AS (SELECT p.address, s.occupancystate, """ + _HAVERSINE.format(a="p.", b="s.s") + """ AS dist
+      FROM points p, s)
+SELECT p.address, count(d.dist) AS spaces_nearby,
+       count(d.dist) FILTER (WHERE d.occupancystate = 'VACANT') AS vacant_nearby,
+       min(d.dist) FILTER (WHERE d.occupancystate = 'VACANT') AS nearest_vacant_meters
+FROM points p LEFT JOIN d ON p.address = d.address AND d.dist <= 500
+GROUP BY p.address""")
+
+MISPLACED_METERS_SQL = _with("""
+, m AS (SELECT * FROM inventory WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+        AND blockface IS NOT NULL AND trim(blockface, ' ' || chr(9) || chr(10) || chr(13)) <> ''),
+c AS (SELECT blockface, quantile_cont(latitude, 0.5) AS clat, quantile_cont(longitude, 0.5) AS clng
+      FROM m GROUP BY blockface HAVING count(*) >= 3),
+d AS (SELECT m.spaceid, m.blockface, m.latitude, m.longitude,
+             """ + _HAVERSINE.format(a="m.", b="c.c").replace("m.lat", "m.latitude").replace("m.lng", "m.longitude") + """ AS distance_meters
+      FROM m JOIN c ON m.blockface = c.blockface)
+SELECT * FROM d WHERE distance_meters > 1000""")
+
+SILENT_SENSORS_SQL = _with("""
+, per AS (SELECT spaceid, max(event_timestamp) AS last_event,
+                 count(*) FILTER (WHERE event_timestamp >= TIMESTAMP '2026-03-30 00:00:00') AS recent
+          FROM history WHERE event_timestamp < TIMESTAMP '2026-03-31 00:00:00' GROUP BY spaceid)
+SELECT i.spaceid, i.blockface, per.last_event FROM inventory i LEFT JOIN per ON i.spaceid = per.spaceid
+WHERE i.spaceid IS NOT NULL AND coalesce(per.recent, 0) = 0""")
+
+INVENTORY_QUALITY_SQL = r"""
+WITH f AS (
+  SELECT *, CASE WHEN regexp_full_match(latlng.latitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                 THEN TRY_CAST(latlng.latitude AS DOUBLE) END AS la,
+            CASE WHEN regexp_full_match(latlng.longitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                 THEN TRY_CAST(latlng.longitude AS DOUBLE) END AS lo
+  FROM meter_inventory)
+SELECT count(*) AS rows,
+       (SELECT count(DISTINCT spaceid) FROM meter_inventory) AS distinct_spaces,
+       (SELECT count(*) FROM (SELECT spaceid FROM meter_inventory WHERE spaceid IS NOT NULL
+                              GROUP BY spaceid HAVING count(*) > 1)) AS repeated_spaces,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM meter_inventory)) AS exact_repeats,
+       count(*) FILTER (WHERE la IS NULL OR lo IS NULL) AS no_location,
+       count(*) FILTER (WHERE la = 0 AND lo = 0) AS zero_location,
+       count(*) FILTER (WHERE la < -90 OR la > 90 OR lo < -180 OR lo > 180) AS out_of_range,
+       count(*) FILTER (WHERE blockface IS NULL OR trim(blockface, ' ' || chr(9) || chr(10) || chr(13)) = '')
+         AS no_blockface
+FROM f
+"""
+
 FEED_GAPS_SQL = r"""
 WITH landed AS (
   SELECT DISTINCT nullif(regexp_extract(batch_file, '(poller-[^/]+)/', 1), '') AS poller,
@@ -391,4 +475,10 @@ REFERENCE_SQL = {
     "hour_of_week_profile": HOUR_OF_WEEK_PROFILE_SQL,
     "nearest_spots_per_request": NEAREST_SPOTS_PER_REQUEST_SQL,
     "answer_requests": ANSWER_REQUESTS_SQL,
+    "radius_join": RADIUS_PAIRS_SQL,
+    "meter_neighbors": METER_NEIGHBORS_SQL,
+    "vacancy_near_addresses": VACANCY_NEAR_ADDRESSES_SQL,
+    "misplaced_meters": MISPLACED_METERS_SQL,
+    "silent_sensors": SILENT_SENSORS_SQL,
+    "inventory_quality": INVENTORY_QUALITY_SQL,
 }
