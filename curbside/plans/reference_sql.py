@@ -340,6 +340,65 @@ SELECT count(*) AS rows,
 FROM f
 """
 
+_ADDRESS_KEY = ("upper(regexp_replace(trim(address, ' ' || chr(9) || chr(10) || chr(13)) || ', LOS ANGELES, CA', "
+                "'\s+', ' ', 'g'))")
+
+UNRESOLVED_ADDRESSES_SQL = r"""
+WITH cand_keys AS (
+  SELECT upper(regexp_replace(trim(address_key, ' ' || chr(9) || chr(10) || chr(13)), '\s+', ' ', 'g')) AS address_key
+  FROM address_candidates WHERE lat IS NOT NULL AND lng IS NOT NULL),
+reqs AS (
+  SELECT *, """ + _ADDRESS_KEY + """ AS address_key,
+         trim(address, ' ' || chr(9) || chr(10) || chr(13)) <> '' AS nonblank
+  FROM search_requests WHERE tool = 'find_parking_near_address' AND address IS NOT NULL)
+SELECT address_key, count(*) AS requests, count(DISTINCT session_id) AS sessions,
+       min(requested_at) AS first_requested, max(requested_at) AS last_requested
+FROM reqs r
+WHERE NOT (nonblank AND EXISTS (SELECT 1 FROM cand_keys c WHERE c.address_key = r.address_key))
+GROUP BY address_key
+"""
+
+REQUEST_USAGE_SQL = r"""
+WITH cand_keys AS (
+  SELECT DISTINCT upper(regexp_replace(trim(address_key, ' ' || chr(9) || chr(10) || chr(13)), '\s+', ' ', 'g'))
+         AS address_key
+  FROM address_candidates WHERE lat IS NOT NULL AND lng IS NOT NULL),
+reqs AS (
+  SELECT r.*, (trim(address, ' ' || chr(9) || chr(10) || chr(13)) <> ''
+               AND """ + _ADDRESS_KEY + """ IN (SELECT address_key FROM cand_keys)) AS resolved
+  FROM search_requests r)
+SELECT CAST(requested_at AS DATE) AS day, tool, count(*) AS calls, count(DISTINCT session_id) AS sessions,
+       count(*) FILTER (WHERE status IS NULL) AS default_status,
+       count(*) FILTER (WHERE tool = 'find_parking_near_address'
+                        AND (address IS NULL OR NOT coalesce(resolved, false))) AS unresolved
+FROM reqs GROUP BY 1, 2
+"""
+
+RAW_BATCH_RETENTION_SQL = """
+SELECT batch_file, min(landed_at) AS landed_at, count(*) AS rows,
+       min(landed_at) < TIMESTAMP '2026-04-06 00:00:00' - INTERVAL 30 DAYS AS expired
+FROM feed_events GROUP BY batch_file
+"""
+
+FEED_DUPLICATE_REPORT_SQL = _with("""
+, f AS (SELECT p.event_timestamp, e.* FROM parsed p POSITIONAL JOIN feed_events e),
+d AS (SELECT CAST(landed_at AS DATE) AS landing_day, * FROM f),
+keys AS (SELECT landing_day, spaceid, event_timestamp, count(DISTINCT occupancystate) AS states
+         FROM d GROUP BY ALL)
+SELECT landing_day, count(*) AS rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT landing_day, spaceid, occupancystate, eventtime, batch_file,
+                                                 landed_at FROM d) x WHERE x.landing_day = d.landing_day)
+         AS exact_repeats,
+       count(*) - (SELECT count(*) FROM keys k WHERE k.landing_day = d.landing_day) AS repeated_events,
+       (SELECT count(*) FROM keys k WHERE k.landing_day = d.landing_day AND k.states > 1
+          AND k.spaceid IS NOT NULL AND k.event_timestamp IS NOT NULL) AS conflicting_keys
+FROM d GROUP BY landing_day""")
+
+NEWEST_EVENTS_SQL = _with("""
+SELECT spaceid, occupancystate, eventtime FROM (SELECT p.event_timestamp, e.* FROM parsed p POSITIONAL JOIN feed_events e)
+WHERE event_timestamp IS NOT NULL
+ORDER BY event_timestamp DESC, spaceid NULLS LAST, occupancystate NULLS LAST, eventtime NULLS LAST LIMIT 1000""")
+
 FEED_GAPS_SQL = r"""
 WITH landed AS (
   SELECT DISTINCT nullif(regexp_extract(batch_file, '(poller-[^/]+)/', 1), '') AS poller,
@@ -481,4 +540,9 @@ REFERENCE_SQL = {
     "misplaced_meters": MISPLACED_METERS_SQL,
     "silent_sensors": SILENT_SENSORS_SQL,
     "inventory_quality": INVENTORY_QUALITY_SQL,
+    "unresolved_addresses": UNRESOLVED_ADDRESSES_SQL,
+    "request_usage": REQUEST_USAGE_SQL,
+    "expire_raw_batches": RAW_BATCH_RETENTION_SQL,
+    "feed_duplicate_report": FEED_DUPLICATE_REPORT_SQL,
+    "latest_events": NEWEST_EVENTS_SQL,
 }
