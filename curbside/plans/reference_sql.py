@@ -341,7 +341,7 @@ FROM f
 """
 
 _ADDRESS_KEY = ("upper(regexp_replace(trim(address, ' ' || chr(9) || chr(10) || chr(13)) || ', LOS ANGELES, CA', "
-                "'\s+', ' ', 'g'))")
+                r"'\s+', ' ', 'g'))")
 
 UNRESOLVED_ADDRESSES_SQL = r"""
 WITH cand_keys AS (
