@@ -399,6 +399,22 @@ SELECT spaceid, occupancystate, eventtime FROM (SELECT p.event_timestamp, e.* FR
 WHERE event_timestamp IS NOT NULL
 ORDER BY event_timestamp DESC, spaceid NULLS LAST, occupancystate NULLS LAST, eventtime NULLS LAST LIMIT 1000""")
 
+PUBLISHED_VERSION_SQL = _with("SELECT *, 1 AS version FROM enriched")
+
+NEAREST_CURRENT_VACANT_TO_LANDMARK_SQL = NEAREST_VACANT_TO_LANDMARK_SQL.replace(
+    "FROM enriched e, point p", "FROM current_state e, point p")
+
+BLOCKFACE_PARTS_SQL = _with(r"""
+, n AS (
+  SELECT blockface, upper(regexp_replace(trim(blockface, ' ' || chr(9) || chr(10) || chr(13)), '\s+', ' ', 'g')) AS t
+  FROM (SELECT DISTINCT blockface FROM inventory WHERE blockface IS NOT NULL))
+SELECT blockface,
+       CASE WHEN regexp_matches(t, '^[0-9]+ ') THEN TRY_CAST(regexp_extract(t, '^([0-9]+) ', 1) AS INTEGER) END
+         AS block_number,
+       nullif(regexp_replace(CASE WHEN regexp_matches(t, '^[0-9]+ ') THEN regexp_extract(t, '^[0-9]+ (.*)$', 1)
+                                  ELSE t END, '\s*\([^()]*\)$', ''), '') AS street
+FROM n""")
+
 FEED_GAPS_SQL = r"""
 WITH landed AS (
   SELECT DISTINCT nullif(regexp_extract(batch_file, '(poller-[^/]+)/', 1), '') AS poller,
@@ -545,4 +561,7 @@ REFERENCE_SQL = {
     "expire_raw_batches": RAW_BATCH_RETENTION_SQL,
     "feed_duplicate_report": FEED_DUPLICATE_REPORT_SQL,
     "latest_events": NEWEST_EVENTS_SQL,
+    "read_published_version": PUBLISHED_VERSION_SQL,
+    "spots_near_address_current": NEAREST_CURRENT_VACANT_TO_LANDMARK_SQL,
+    "parse_blockface": BLOCKFACE_PARTS_SQL,
 }
