@@ -1,11 +1,16 @@
-"""Connected components of an edge list, by min-label propagation with
-pointer jumping.
-
-Each round, a node takes the smallest label among itself and its neighbours,
-then jumps to its label's label; labels converge to the smallest node id of
-the component in a number of rounds logarithmic in practice. Every round is a
-few joins and combinable aggregates, and the labels are checkpointed so the
-lineage stays one round deep and a lost executor recomputes one round only.
+"""Connected components of an edge list, by alternating star contraction.
+
+Every round has two steps. In the first, each node links its larger
+neighbours to the smallest node it knows; in the second, each node links its
+smaller neighbours and itself to the smallest of them. Long chains shrink by a
+constant factor each round, so the number of rounds grows with the logarithm
+of the longest chain. Edges end as stars around the smallest node of each
+component; the loop stops when a round changes nothing, never before.
+
+Each step is a combinable minimum plus a many-to-one join, so a hub with very
+many neighbours is split like any skewed join side. The edges of each round
+are checkpointed: the lineage stays one round deep and a lost executor costs
+one round at most.
 """
 
 from __future__ import annotations
@@ -16,26 +21,37 @@ from pyspark.sql import functions as F
 from curbside.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _minimum(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("u").agg(F.min("v").alias("m"))
+
+
+def _round(edges: DataFrame) -> DataFrame:
+    """One contraction of ``u, v`` edges with ``u > v``; the same form comes back."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    low = _minimum(both).select("u", F.least("u", "m").alias("m"))
+    large = both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    small = large.join(_minimum(large), "u")
+    return (small.select(F.explode(F.array(F.struct("u", F.col("m").alias("v")),
+                                           F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+            .select("e.u", "e.v").where(F.col("u") != F.col("v")).distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(id)`` and undirected ``edges(src, dst)`` to ``id, component``
     where ``component`` is the smallest id (ordering of the id type) of the
-    node's component. Isolated nodes are their own component."""
+    node's component. Isolated nodes are their own component; edges with a
+    NULL end link nothing."""
     ensure_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        nb = both.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst") \
-            .groupBy("src").agg(F.min("nl").alias("nl"))
-        step = labels.join(nb.withColumnRenamed("src", "id"), "id", "left") \
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
-        jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left") \
-            .select(F.col("a.id").alias("id"),
-                    F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        jump = jump.checkpoint()
-        changed = jump.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1)
-        done = changed.isEmpty()
-        labels = jump
-        if done:
+    current = (edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+               .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("u") != F.col("v")))
+               .distinct().checkpoint())
+    mark = None
+    while True:
+        digest = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if digest == mark or digest[0] == 0:
             break
-    return labels.select("id", F.col("label").alias("component"))
+        mark = digest
+        current = _round(current).checkpoint()
+    labels = _minimum(current).select(F.col("u").alias("id"), F.col("m").alias("component"))
+    return (nodes.select("id").distinct().join(labels, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
