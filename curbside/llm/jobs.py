@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.llm import exact_dedup, pseudonyms, quality
+from curbside.llm import exact_dedup, jaccard_join, pseudonyms, quality
 from curbside.sources.tables import table_path
 
 
@@ -31,3 +31,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of equal texts and the row that stays, for every document."""
     return exact_dedup.copy_groups(_documents(spark, folder))
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The link component of near-equal texts of every document."""
+    return jaccard_join.similar_groups(_documents(spark, folder))
