@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.words import hashed_words, windows
+from curbside.session import ensure_checkpoint_dir
 
 WINDOW, RUN = 20, 5
 #: Words of segments that a shard indexes at a time (whole anchors always).
@@ -210,13 +211,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     neither loses words nor takes any. Rows that repeat an id and its text count as
     one document. Other columns are ignored; an empty table gives an empty result.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     named = texts.where(F.col("id").isNotNull())
     anchors = named.mapInArrow(_counted, "anchor long, id long, start int")
-    shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Stored, so that the join below has two plain sides and a hot anchor can be split.
+    shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor").checkpoint()
     starts = anchors.join(shared, "anchor", "left_semi").groupBy("id").agg(F.collect_list("start").alias("starts"))
     segments = named.join(starts, "id").select("id", "text", "starts").mapInArrow(_cut, SEGMENT)
-    ranges = (segments.repartition("anchor").sortWithinPartitions("anchor", "words", "id", "start")
+    # Known copies need no search: they are dealt out by themselves, not by a hot anchor.
+    shard = F.when(F.col("words").isNull(), F.xxhash64("id", "start")).otherwise(F.col("anchor"))
+    ranges = (segments.repartition(shard).sortWithinPartitions("anchor", "words", "id", "start")
               .mapInArrow(_searched, "id long, begin long, end long"))
     gone = ranges.groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
     return texts.join(gone, "id", "left").select("id", "text", "ranges").mapInArrow(
