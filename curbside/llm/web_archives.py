@@ -7,9 +7,10 @@ what ARC lacks: record identifiers, dates in ISO form, record types and payload
 digests. Pages with equal payloads keep one response; the others become revisits
 that refer to it.
 
-Archives are gzip members, one a record, so that any tool can read them from any
-record on. Spark's text writer puts them down as they are, with an empty member
-between two records.
+Archives are written as Zstandard frames, one a record, so that they can be read
+from any record on; archives of gzip members and plain ones are read as well.
+Spark's text writer puts the frames down as they are, with an empty one between
+two records.
 """
 
 from __future__ import annotations
@@ -18,17 +19,17 @@ import base64
 import gzip
 import hashlib
 import io
-import zlib
 from collections.abc import Iterator
 from datetime import datetime
 from urllib.parse import quote
 
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LEVEL = 5
+GZIP, ZSTD = b"\x1f\x8b", b"\x28\xb5\x2f\xfd"
 ARC_FIELDS = {
     1: "URL IP-address Archive-date Content-type Archive-length",
     2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length",
@@ -39,8 +40,16 @@ RECORD = "page_id long, uri string, date string, payload_bytes long, payload_dig
 
 
 def _member(data: bytes) -> bytes:
-    packer = zlib.compressobj(LEVEL, zlib.DEFLATED, 31)
-    return packer.compress(data) + packer.flush()
+    return zstandard.compress(data, 3)
+
+
+def _opened(content: bytes) -> io.BufferedIOBase:
+    file = io.BytesIO(content)
+    if content.startswith(GZIP):
+        return gzip.open(file)
+    if content.startswith(ZSTD):
+        return io.BufferedReader(zstandard.ZstdDecompressor().stream_reader(file, read_across_frames=True), 1 << 16)
+    return file
 
 
 def _headers(block: bytes) -> dict[bytes, bytes]:
@@ -49,7 +58,7 @@ def _headers(block: bytes) -> dict[bytes, bytes]:
 
 
 def _write(members: DataFrame, path: str) -> None:
-    """Write a column of gzip members; each task writes one file."""
+    """Write a column of packed records; each task writes one file."""
     members.select(members[0].cast("string")).write.option("encoding", "ISO-8859-1").option(
         "lineSep", _member(b"").decode("latin-1")).text(path)
 
@@ -91,7 +100,7 @@ def write_arc(pages: DataFrame, path: str, version: int = 1, id_col: str = "page
 def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields and content of each record of an ARC file."""
     names = ARC_FIELDS[1].split()
-    with gzip.open(io.BytesIO(content)) as file:
+    with _opened(content) as file:
         while head := file.readline():
             if not head.strip():
                 continue
@@ -200,7 +209,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def warc_records(content: bytes) -> Iterator[tuple]:
-    with gzip.open(io.BytesIO(content)) as file:
+    with _opened(content) as file:
         while line := file.readline():
             if not line.startswith(b"WARC/"):
                 continue
