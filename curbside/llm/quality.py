@@ -163,6 +163,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def drop_poor(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents whose verdict is ``kept``, with all their columns."""
+    """The documents whose verdict is ``kept``, with all their columns. Rows that
+    share an id, or have none, all stay if one of them does."""
     keep = judge_quality(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("__keep")).distinct()
     return docs.join(keep, docs[id_col].eqNullSafe(keep["__keep"]), "left_semi")
