@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.time import utc_instant
-from curbside.jobs.common import enriched, history, inventory, new_warehouse, tables
+from curbside.jobs.common import enriched, history, inventory, new_warehouse, tables, warehouse
 from curbside.operators.latest import latest_per_key
 from curbside.operators.merge import ensure_history, read_history
 from curbside.plans import pipeline, search
+from curbside.session import fresh_dir
+from curbside.sources import versions
 from curbside.plans.geocode import fuzzy_geocode as fuzzy_plan, resolve_addresses, unresolved_addresses as unresolved_plan
 
 # Landmark address used by the single-address proximity jobs.
@@ -62,7 +64,12 @@ def validate_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_table(spark: SparkSession, folder: str) -> DataFrame:
-    columns, _sample = pipeline.profile_table(enriched(spark, folder))
+    """Describe the enriched table as it is stored, and write a sample of its
+    first ten rows beside it."""
+    wh = warehouse(spark, folder)
+    stored = versions.read_version(spark, wh.enriched)
+    columns, sample = pipeline.profile_table(stored)
+    sample.write.parquet(f"{fresh_dir(spark, 'profile')}/sample")
     return columns
 
 

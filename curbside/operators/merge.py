@@ -19,11 +19,6 @@ from curbside.sources import storage
 
 PARTITION_COL = "event_date"
 
-# Beyond this many distinct event dates in one batch the target is not pruned
-# by date (the pruning list would outgrow its use).
-MAX_PRUNED_DATES = 4096
-
-
 def history_exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(spark, f"{path}/_SUCCESS") or storage.exists(spark, path)
 
@@ -55,19 +50,15 @@ def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return b.join(t, cond, "left_anti").select("b.*")
 
 
-def batch_dates(batch: DataFrame) -> list | None:
-    """Distinct event dates of a batch (None when too many to prune by)."""
-    dates = [r[0] for r in batch.select(utc_date(F.col("event_timestamp")).alias("d")).distinct()
-             .limit(MAX_PRUNED_DATES + 1).collect()]
-    return dates if len(dates) <= MAX_PRUNED_DATES else None
+def batch_dates(batch: DataFrame) -> tuple:
+    """The first and last event date of a batch (NULLs if it has none)."""
+    date = utc_date(F.col("event_timestamp"))
+    return tuple(batch.agg(F.min(date), F.max(date)).first())
 
 
-def prune_to_dates(stored: DataFrame, dates: list | None) -> DataFrame:
-    """Keep the partitions of ``dates`` and the NULL-date partition."""
-    if dates is None:
-        return stored
-    known = [d for d in dates if d is not None]
-    return stored.where(F.col(PARTITION_COL).isin(known) | F.col(PARTITION_COL).isNull())
+def prune_to_dates(stored: DataFrame, dates: tuple) -> DataFrame:
+    """Keep the partitions from the first to the last date and the NULL-date one."""
+    return stored.where(F.col(PARTITION_COL).between(*dates) | F.col(PARTITION_COL).isNull())
 
 
 def stored_rows_for(batch: DataFrame, path: str, schema: StructType = OCCUPANCY) -> DataFrame:

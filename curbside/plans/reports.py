@@ -148,7 +148,8 @@ def feed_gaps(feed: DataFrame) -> DataFrame:
     landed = df.distinct()
     span = landed.groupBy("poller").agg(F.min("hour_start").alias("a"), F.max("hour_start").alias("b"))
     expected = span.select("poller", F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    return expected.join(landed, ["poller", "hour_start"], "left_anti")
+    return expected.join(landed, ["poller", "hour_start"], "left_anti").select(
+        "poller", F.col("hour_start").cast("timestamp_ntz").alias("hour_start"))
 
 
 def blockface_directory(inventory: DataFrame) -> DataFrame:

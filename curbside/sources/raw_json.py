@@ -2,7 +2,9 @@
 
 A document body is a JSON array (one line or pretty-printed) or, failing
 that, JSON Lines. Parsing uses Spark's VARIANT type (``try_parse_json``), so
-it runs in the JVM per row and never raises on malformed input.
+it runs in the JVM per row and never raises on malformed input. Two things that
+type doesn't give are added here: text after the value makes it invalid, and numbers
+keep their digits as written.
 
 One output row per element: array elements by position, or non-blank lines
 by their position among the non-blank lines.
@@ -21,6 +23,26 @@ REASON_WRONG_TYPE = "wrong_type"
 REASON_INVALID = "invalid_document"
 
 
+#: Marks a text that stood in the document as a number; a private-use character.
+NUMBER = "\ue000"
+_NUMBER_OR_STRING = (r'''("[^"]*+")|(?<![\w.+-])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'''
+                     r'''(?![\w.+-]|\s*+:)''')
+
+
+def strict_json(text: Column) -> Column:
+    """``text`` as one JSON value, or NULL if it is anything else. Numbers become
+    texts that begin with ``NUMBER``, since a parsed number forgets its own form."""
+    # With escaped quotes put away, a string is whatever lies between two quotes.
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x03")), F.lit('\\"'), F.lit("\x04"))
+    marked = F.regexp_replace(plain, _NUMBER_OR_STRING, "$1\x01$2\x02")
+    for old, new in (("\x01\x02", ""), ("\x01", f'"{NUMBER}'), ("\x02", '"'), ("\x04", '\\"'), ("\x03", "\\\\")):
+        marked = F.replace(marked, F.lit(old), F.lit(new))
+    # Inside an object, anything after the value breaks the object or adds a key.
+    whole = F.when(~text.rlike("[\x01-\x04]"), F.try_parse_json(F.concat(F.lit('{"value":'), marked, F.lit(',"end":1}'))))
+    keys = F.size(F.map_keys(F.try_variant_get(whole, "$", "map<string,variant>")))
+    return F.when(keys == 2, F.try_variant_get(whole, "$.value", "variant"))
+
+
 def _is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
@@ -34,13 +56,13 @@ def document_elements(docs: DataFrame) -> DataFrame:
     ``invalid`` for a body that is neither a JSON array nor JSON Lines.
     Empty or blank bodies and ``[]`` give no rows.
     """
-    whole = F.try_parse_json(F.col("body"))
+    whole = strict_json(F.col("body"))
     as_array = F.when(F.schema_of_variant(whole).startswith("ARRAY"),
                       F.try_variant_get(whole, "$", "array<variant>"))
-    lines = F.filter(F.split(F.col("body"), r"\r?\n"), lambda s: F.trim(s) != F.lit(""))
-    parsed_lines = F.transform(lines, lambda s: F.try_parse_json(s))
+    lines = F.filter(F.split(F.col("body"), r"\r?\n"), lambda s: s.rlike(r"\S"))
+    parsed_lines = F.transform(lines, strict_json)
     lines_ok = F.forall(parsed_lines, lambda v: v.isNotNull())
-    blank = F.coalesce(F.trim(F.col("body")) == F.lit(""), F.lit(True))
+    blank = F.coalesce(~F.col("body").rlike(r"\S"), F.lit(True))
     elements = (F.when(blank, F.array().cast("array<variant>"))
                 .when(as_array.isNotNull(), as_array)
                 .when((F.size(lines) > 0) & lines_ok, parsed_lines))
@@ -60,7 +82,8 @@ def field_text(element: Column, name: str) -> Column:
     """A field as text: strings as is, numbers as their JSON text, missing or
     null as NULL."""
     value = F.try_variant_get(element, f"$.{name}", "variant")
-    return F.when(_is_object(element), F.try_variant_get(value, "$", "string"))
+    text = F.regexp_replace(F.try_variant_get(value, "$", "string"), f'"{NUMBER}([^"]*)"|^{NUMBER}', "$1")
+    return F.when(_is_object(element), text)
 
 
 def scan_documents(docs: DataFrame) -> DataFrame:
@@ -87,7 +110,8 @@ def validate_documents(docs: DataFrame) -> DataFrame:
     wrong = None
     for v in vals.values():
         m = v.isNull() | F.is_variant_null(v)
-        w = ~F.coalesce(F.schema_of_variant(v) == F.lit("STRING"), F.lit(False))
+        w = ~F.coalesce((F.schema_of_variant(v) == F.lit("STRING"))
+                        & ~F.try_variant_get(v, "$", "string").startswith(NUMBER), F.lit(False))
         missing = m if missing is None else (missing | m)
         wrong = w if wrong is None else (wrong | w)
     reason = (F.when(F.col("doc_state") == "invalid", F.lit(REASON_INVALID))

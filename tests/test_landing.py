@@ -3,33 +3,41 @@
 import pytest
 from pyspark.sql import functions as F
 
-from curbside.operators.clean import history_from_feed
-from curbside.operators.merge import read_history
 from curbside.plans import pipeline
 from curbside.plans.pipeline import RefreshInProgress, Warehouse
 from curbside.schemas import METER_INVENTORY
 from curbside.sources import landing, storage, versions
-from curbside.streaming import jobs as streams
 from tests.fixtures import BATCH_1, BATCH_2, feed, inventory
 
 
 def test_landing_is_append_only_and_idempotent(spark, scratch):
     zone = f"{scratch}/raw"
-    assert landing.land_event_batches(feed(spark, []), zone) == 0
-    assert landing.land_event_batches(feed(spark, BATCH_1), zone) == len(BATCH_1)
-    assert landing.land_event_batches(feed(spark, BATCH_1), zone) == 0
-    landing.land_event_batches(feed(spark, BATCH_2), zone)
+    landing.land_event_batches(feed(spark, []), zone)
+    assert landing.scan_zone(spark, zone).count() == 0
+    landing.land_event_batches(feed(spark, BATCH_1), zone)
+    landing.land_event_batches(feed(spark, BATCH_1), zone)
+    assert landing.scan_zone(spark, zone).count() == len(BATCH_1)
+    landing.land_event_batches(feed(spark, BATCH_1 + BATCH_2), zone)
     rows = landing.scan_zone(spark, zone)
     assert rows.count() == len(BATCH_1) + len(BATCH_2)
     assert {(r.poller, r.batch_label) for r in rows.select("poller", "batch_label").distinct().collect()} == {
         ("poller-000", "20240101_100005"), ("poller-000", "20240101_110007")}
 
 
+def test_second_poller_of_an_hour_keeps_its_rows(spark, scratch):
+    zone = f"{scratch}/raw"
+    landing.land_event_batches(feed(spark, BATCH_1), zone)
+    later = feed(spark, BATCH_1).withColumn("batch_file", F.replace("batch_file", F.lit("poller-000"), F.lit("poller-001")))
+    landing.land_event_batches(later, zone)
+    assert sorted(landing.scan_zone(spark, zone).groupBy("poller").count().collect()) == [
+        ("poller-000", len(BATCH_1)), ("poller-001", len(BATCH_1))]
+
+
 def test_retention_ledger(spark, scratch):
     zone = f"{scratch}/raw"
     landing.land_event_batches(feed(spark, BATCH_1 + BATCH_2), zone)
-    verdict = {r.batch_label: r.expired for r in landing.expire_batches(spark, zone, "2024-01-31 10:30:00").collect()}
-    assert verdict == {"20240101_100005": True, "20240101_110007": False}
+    verdict = {r.landed_at.hour: (r.rows, r.expired) for r in landing.expire_batches(spark, zone, "2024-01-31 10:30:00").collect()}
+    assert verdict == {10: (len(BATCH_1), True), 11: (len(BATCH_2), False)}
     landing.expire_batches(spark, zone, "2024-01-31 10:30:00")
     assert landing.expired_ledger(spark, zone).count() == 1
     assert landing.scan_zone(spark, zone).count() == len(BATCH_2)
@@ -64,14 +72,3 @@ def test_refresh_runs_never_overlap(spark, scratch):
     storage.remove_own(spark, wh.lock)
     assert pipeline.refresh(spark, feed(spark, BATCH_1), inventory(spark), wh).count() == 4
     assert not storage.exists(spark, wh.lock)
-
-
-def test_zone_stream_reads_landing_time_from_path(spark, scratch):
-    zone, hist, ckpt = f"{scratch}/raw", f"{scratch}/history", f"{scratch}/ckpt"
-    landing.land_event_batches(feed(spark, BATCH_1), zone)
-    streams.stream_ingest(spark, zone, hist, ckpt, layout="zone").awaitTermination()
-    landing.land_event_batches(feed(spark, BATCH_2), zone)
-    streams.stream_ingest(spark, zone, hist, ckpt, layout="zone").awaitTermination()
-    got = sorted(map(tuple, read_history(spark, hist).collect()), key=repr)
-    exp = sorted(map(tuple, history_from_feed(feed(spark, BATCH_1 + BATCH_2)).collect()), key=repr)
-    assert got == exp

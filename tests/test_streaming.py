@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators.clean import history_from_feed
 from curbside.operators.merge import read_history
-from curbside.sources.landing import land_hourly
+from curbside.sources.landing import land_event_batches
 from curbside.streaming import jobs as streams
 from tests.fixtures import BATCH_1, BATCH_2, feed
 
@@ -15,11 +15,11 @@ def _rows(df):
 
 def test_stream_restart_equals_batch_load(spark, scratch):
     drops, hist, ckpt = f"{scratch}/drops", f"{scratch}/history", f"{scratch}/ckpt"
-    land_hourly(feed(spark, BATCH_1), drops)
+    land_event_batches(feed(spark, BATCH_1), drops)
     streams.stream_ingest(spark, drops, hist, ckpt).awaitTermination()
     assert read_history(spark, hist).count() == 4
-    land_hourly(feed(spark, BATCH_2), drops)
-    land_hourly(feed(spark, BATCH_2), drops)  # re-landing an hour is a no-op
+    land_event_batches(feed(spark, BATCH_2), drops)
+    land_event_batches(feed(spark, BATCH_2), drops)  # landing again is a no-op
     streams.stream_ingest(spark, drops, hist, ckpt).awaitTermination()
     streams.stream_ingest(spark, drops, hist, ckpt).awaitTermination()  # restart with nothing new
     assert _rows(read_history(spark, hist)) == _rows(history_from_feed(feed(spark, BATCH_1 + BATCH_2)))
@@ -36,8 +36,8 @@ def test_replayed_batch_adds_nothing(spark, scratch):
 
 def test_current_state_stream(spark, scratch):
     drops = f"{scratch}/drops"
-    land_hourly(feed(spark, BATCH_1), drops)
-    land_hourly(feed(spark, BATCH_2), drops)
+    land_event_batches(feed(spark, BATCH_1), drops)
+    land_event_batches(feed(spark, BATCH_2), drops)
     state = f"{scratch}/state"
     streams.stream_current_state(spark, drops, f"{scratch}/h", state, f"{scratch}/ck").awaitTermination()
     from curbside.sources import versions
