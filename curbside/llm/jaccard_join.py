@@ -122,12 +122,19 @@ def _tied(near: float, region: float):
     """Rows ``key, id, sketch``, sorted by key, to the ties ``a, b`` of their regions."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _whole_groups(frames, "key"):
-            for _, block in rows.groupby("key", sort=False):
-                if len(block) > 1:
-                    names = _regions(np.frombuffer(b"".join(block["sketch"]), np.uint8).reshape(len(block), -1), near, region)
-                    ids = block["id"].to_numpy()
-                    ties = pd.DataFrame({"a": ids, "b": ids[names]})
-                    yield ties[ties["a"] != ties["b"]].drop_duplicates()
+            if not len(rows):
+                continue
+            ids, keys = rows["id"].to_numpy(), rows["key"].to_numpy()
+            sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
+            first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            size = np.diff(np.r_[first, len(rows)])
+            pairs = first[size == 2]  # most blocks
+            names = np.arange(len(rows))
+            names[pairs + 1] -= (sketches[pairs] == sketches[pairs + 1]).mean(axis=1) >= region
+            for at, n in zip(first[size > 2].tolist(), size[size > 2].tolist(), strict=True):
+                names[at:at + n] = at + _regions(sketches[at:at + n], near, region)
+            ties = pd.DataFrame({"a": ids, "b": ids[names]})
+            yield ties[ties["a"] != ties["b"]].drop_duplicates()
     return run
 
 
