@@ -28,7 +28,7 @@ GAP = regex.compile(r"\p{White_Space} ")
 #: Bytes up to which a word is merged by scanning.
 SHORT = 64
 #: Stretches of text between blanks that a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 NONE = 1 << 40
 
 
@@ -176,7 +176,7 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: st
     def run(batches):
         words = _vocabulary(shared.value)
         for whole in batches:
-            for batch in _pieces(whole, len(whole.schema) - 1, 4 << 20):
+            for batch in _pieces(whole, len(whole.schema) - 1, 2 << 20):
                 found = words.encode([t or "" for t in batch.column(len(batch.schema) - 1).to_pylist()])
                 offsets = np.cumsum([0, *map(len, found)]) // 4
                 ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
@@ -196,7 +196,7 @@ def decode(docs: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: str
     def run(batches):
         words = _vocabulary(shared.value)
         for whole in batches:
-            for batch in _pieces(whole, len(whole.schema) - 1, 4 << 20):
+            for batch in _pieces(whole, len(whole.schema) - 1, 2 << 20):
                 texts = [words.decode(i or []) for i in batch.column(len(batch.schema) - 1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
                                                  [*batch.schema.names[:-1], text_col])
