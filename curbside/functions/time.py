@@ -34,6 +34,11 @@ def utc_instant(text: str) -> Column:
     return F.to_timestamp(F.lit(text.strip() + "Z"), "yyyy-MM-dd HH:mm:ssX")
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """The instant of a time without zone, read as UTC."""
+    return F.concat(ts.cast("string"), F.lit("Z")).cast("timestamp")
+
+
 def _floor_micros(ts: Column, unit: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(unit)).cast("long")
 

@@ -38,6 +38,14 @@ def space_utilization(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.space_utilization(history(spark, folder), inventory(spark, folder))
 
 
+def meter_rate_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.meter_rate_compliance(history(spark, folder), tables(spark, folder).meter_inventory)
+
+
+def occupancy_trend_by_blockface(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.occupancy_trend_by_blockface(occupancy_by_blockface_hour(spark, folder))
+
+
 def flapping_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.flapping_sensors(history(spark, folder))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from curbside.functions.time import utc_instant
 from curbside.jobs.common import enriched, history, inventory, new_warehouse, tables, warehouse
 from curbside.operators.latest import latest_per_key
 from curbside.operators.merge import ensure_history, read_history
-from curbside.plans import pipeline, search
+from curbside.plans import meter_history, pipeline, search
 from curbside.session import fresh_dir
 from curbside.sources import versions
 from curbside.plans.geocode import fuzzy_geocode as fuzzy_plan, resolve_addresses, unresolved_addresses as unresolved_plan
@@ -26,6 +28,26 @@ def load_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return read_history(spark, wh.occupancy)
 
 
+def compact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed week by week, as scheduled loads do, then rewrite the history
+    into few files; the history read back."""
+    wh = new_warehouse(spark, "compact_history")
+    feed, landed = tables(spark, folder).feed_events, F.col("landed_at")
+    ensure_history(spark, wh.occupancy)
+    weeks = feed.select(F.date_trunc("week", landed).cast("date").alias("week")).distinct().orderBy("week")
+    for (week,) in weeks.collect():
+        pipeline.load_occupancy(feed.where((landed >= F.lit(week)) & (landed < F.lit(week + timedelta(7)))), wh)
+    pipeline.compact(spark, wh)
+    return read_history(spark, wh.occupancy)
+
+
+def inventory_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all inventory pulls into a new table of meter versions."""
+    path = new_warehouse(spark, "inventory_history").root
+    meter_history.load_pulls(tables(spark, folder).inventory_snapshots, path)
+    return meter_history.read_versions(spark, path).drop("last_seen")
+
+
 def build_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feed, then rebuild inventory and enriched tables; the enriched
     table read back."""

@@ -15,10 +15,11 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from curbside.functions.time import utc_date
 from curbside.schemas import OCCUPANCY
-from curbside.sources import storage
+from curbside.sources import storage, versions
 
 PARTITION_COL = "event_date"
 
+
 def history_exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(spark, f"{path}/_SUCCESS") or storage.exists(spark, path)
 
@@ -27,11 +28,20 @@ def stored_schema(schema: StructType = OCCUPANCY) -> StructType:
     return StructType(list(schema.fields) + [StructField(PARTITION_COL, DateType(), True)])
 
 
+def _rewritten(path: str) -> str:
+    return f"{path}_rewritten"
+
+
+def data_folder(spark: SparkSession, path: str) -> str:
+    """Where the rows of the table at ``path`` lie: in its newest rewrite, if any."""
+    return versions.latest_folder(spark, _rewritten(path)) or path
+
+
 def read_history(spark: SparkSession, path: str, with_partition: bool = False,
                  schema: StructType = OCCUPANCY) -> DataFrame:
     """Read a stored insert-only table (the history by default), optionally
     with its ``event_date`` partition column."""
-    df = spark.read.schema(stored_schema(schema)).parquet(path)
+    df = spark.read.schema(stored_schema(schema)).parquet(data_folder(spark, path))
     return df if with_partition else df.drop(PARTITION_COL)
 
 
@@ -94,7 +104,23 @@ def merge_into_history(batch: DataFrame, path: str, schema: StructType = OCCUPAN
         fresh = new_rows(batch, stored)
         # Rebalance on the partition column: adaptive execution packs small
         # dates into few files and splits a large date across several tasks.
-        fresh.hint("rebalance", PARTITION_COL).write.mode("append").partitionBy(PARTITION_COL).parquet(path)
+        fresh.hint("rebalance", PARTITION_COL).write.mode("append").partitionBy(PARTITION_COL).parquet(data_folder(spark, path))
         return True
     finally:
         batch.unpersist()
+
+
+def compact_history(spark: SparkSession, path: str, schema: StructType = OCCUPANCY) -> bool:
+    """Rewrite the table at ``path``, left in many small files by merges, into few
+    large ones. False if no merge has added files since the last rewrite.
+
+    The rewrite becomes visible as a whole, when complete; readers that began
+    before go on with the old files, which stay where they are. No merge may run
+    meanwhile."""
+    stored = read_history(spark, path, with_partition=True, schema=schema)
+    if storage.exists(spark, f"{data_folder(spark, path)}/_compacted-{len(stored.inputFiles())}"):
+        return False
+    versions.publish(stored.hint("rebalance", PARTITION_COL), _rewritten(path), partition_by=[PARTITION_COL])
+    files = read_history(spark, path, with_partition=True, schema=schema).inputFiles()
+    storage.write_marker(spark, f"{data_folder(spark, path)}/_compacted-{len(files)}")
+    return True

@@ -121,6 +121,36 @@ def space_utilization(history: DataFrame, inventory: DataFrame) -> DataFrame:
         (F.col("occupied_seconds") / F.col("observed_seconds")).alias("utilization"))
 
 
+def meter_rate_compliance(history: DataFrame, raw_inventory: DataFrame) -> DataFrame:
+    """Per meter with a posted time limit: its closed stays, those beyond the
+    limit, and the share of occupied time that lies beyond it.
+
+    Limits read like ``2HR`` or ``30 min``; other texts are none. Of several
+    inventory rows of a meter the longest limit counts."""
+    text = F.regexp_replace("timelimit", r"(?U)\s+", "")
+    number = F.regexp_extract(text, r"(?i)^0*([1-9][0-9]{0,11})(HR|MIN)$", 1).try_cast("long")
+    limits = raw_inventory.select("spaceid", (number * F.when(text.rlike("(?i)HR$"), 3600).otherwise(60)).alias("limit_seconds")) \
+        .groupBy("spaceid").agg(F.max("limit_seconds").alias("limit_seconds")).where(F.col("limit_seconds").isNotNull())
+    stays = state_spells(history).where((F.col("occupancystate") == OCCUPIED) & F.col("ended").isNotNull())
+    over = F.greatest(F.col("duration_seconds") - F.col("limit_seconds"), F.lit(0))
+    return (stays.join(limits, "spaceid").groupBy("spaceid", "limit_seconds").agg(
+        F.count(F.lit(1)).alias("stays"), F.count_if(over > 0).alias("overstays"),
+        F.sum("duration_seconds").alias("occupied_seconds"), F.sum(over).alias("over_limit_seconds"))
+        .where(F.col("occupied_seconds") > 0)
+        .withColumn("over_limit_share", F.col("over_limit_seconds") / F.col("occupied_seconds")))
+
+
+def occupancy_trend_by_blockface(by_hour: DataFrame) -> DataFrame:
+    """Occupied share of observed time per blockface and UTC day, and its change
+    against the same weekday one week earlier (NULL if that day has no row)."""
+    days = by_hour.groupBy("blockface", utc_date(F.col("hour_start")).alias("day")).agg(
+        F.sum("observed_seconds").alias("observed_seconds"), F.sum("occupied_seconds").alias("occupied_seconds"))
+    week_before = Window.partitionBy("blockface").orderBy(F.unix_date("day")).rangeBetween(-7, -7)
+    return (days.withColumn("occupancy_rate", F.col("occupied_seconds") / F.col("observed_seconds"))
+            .withColumn("previous_rate", F.max("occupancy_rate").over(week_before))
+            .withColumn("rate_change", F.col("occupancy_rate") - F.col("previous_rate")))
+
+
 def flapping_sensors(history: DataFrame, min_short: int = 20, short_seconds: int = 60) -> DataFrame:
     """Spaces and UTC days with at least ``min_short`` closed spells shorter
     than ``short_seconds``."""

@@ -11,6 +11,8 @@ Table layout under one warehouse folder:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from curbside.operators.clean import build_inventory, clean_events, dedupe_events
 from curbside.operators.enrich import enrich_occupancy
-from curbside.operators.merge import merge_into_history, read_history
+from curbside.operators.merge import compact_history, merge_into_history, read_history
 from curbside.schemas import ENRICHED, INVENTORY
 from curbside.sources import storage, versions
 
@@ -94,6 +96,23 @@ class RefreshInProgress(RuntimeError):
     """Raised when another refresh holds the warehouse lock."""
 
 
+@contextmanager
+def only_run(spark: SparkSession, wh: Warehouse) -> Iterator[None]:
+    """Hold the lock of the warehouse."""
+    if not storage.try_create_lock(spark, wh.lock):
+        raise RefreshInProgress(f"{wh.lock} exists: another run is at work, or was killed; in that case delete the file")
+    try:
+        yield
+    finally:
+        storage.remove_own(spark, wh.lock)
+
+
+def compact(spark: SparkSession, wh: Warehouse) -> bool:
+    """Rewrite the occupancy history into few large files, between two refreshes."""
+    with only_run(spark, wh):
+        return compact_history(spark, wh.occupancy)
+
+
 def refresh(spark: SparkSession, feed: DataFrame, raw_inventory: DataFrame, wh: Warehouse) -> DataFrame:
     """Scheduled refresh: load the feed, then rebuild inventory and enriched
     only if the load succeeded. Runs are serialised by a lock file; a load
@@ -101,13 +120,9 @@ def refresh(spark: SparkSession, feed: DataFrame, raw_inventory: DataFrame, wh:
 
     A run whose feed adds no rows still leaves every table's content equal.
     """
-    if not storage.try_create_lock(spark, wh.lock):
-        raise RefreshInProgress(f"a refresh of {wh.root} is already running")
-    try:
+    with only_run(spark, wh):
         load_occupancy(feed, wh)
         return build_enriched(spark, raw_inventory, wh)
-    finally:
-        storage.remove_own(spark, wh.lock)
 
 
 def validate_enrichment(enriched: DataFrame) -> DataFrame:

@@ -518,6 +518,69 @@ SELECT blockface, CAST(isodow(hour_start) AS INTEGER) AS dow, CAST(hour(hour_sta
        sum(occupied_seconds) / sum(observed_seconds) AS occupancy_rate, count(*) AS hours_observed
 FROM by_hour GROUP BY 1, 2, 3""")
 
+METER_RATE_COMPLIANCE_SQL = _with(SPELLS_CTE + r"""
+, texts AS (SELECT spaceid, upper(regexp_replace(timelimit, '\s+', '', 'g')) AS t FROM meter_inventory),
+limits AS (
+  SELECT spaceid, max(CAST(regexp_extract(t, '^[0-9]+') AS BIGINT) * CASE WHEN t LIKE '%HR' THEN 3600 ELSE 60 END) AS l
+  FROM texts WHERE regexp_full_match(t, '[0-9]*[1-9][0-9]*(HR|MIN)') GROUP BY spaceid),
+stays AS (
+  SELECT spaceid, CAST(trunc(epoch_us(ended - started) / 1000000.0) AS BIGINT) AS d
+  FROM spells WHERE occupancystate = 'OCCUPIED' AND ended IS NOT NULL)
+SELECT spaceid, l AS limit_seconds, count(*) AS stays, count(*) FILTER (WHERE d > l) AS overstays,
+       sum(d) AS occupied_seconds, sum(greatest(d - l, 0)) AS over_limit_seconds, sum(greatest(d - l, 0)) / sum(d) AS over_limit_share
+FROM stays JOIN limits USING (spaceid) GROUP BY spaceid, l HAVING sum(d) > 0""")
+
+OCCUPANCY_TREND_SQL = _with(OCCUPANCY_BY_HOUR_CTE + """
+, days AS (
+  SELECT blockface, CAST(hour_start AS DATE) AS day, sum(observed_seconds) AS observed_seconds,
+         sum(occupied_seconds) AS occupied_seconds, sum(occupied_seconds) / sum(observed_seconds) AS occupancy_rate
+  FROM by_hour GROUP BY 1, 2)
+SELECT d.*, p.occupancy_rate AS previous_rate, d.occupancy_rate - p.occupancy_rate AS rate_change
+FROM days d LEFT JOIN days p ON p.blockface = d.blockface AND p.day = d.day - 7""")
+
+UNMET_DEMAND_SQL = _with(RESOLVED_POINTS_CTE + """
+, r AS (
+  SELECT s.request_id, s.requested_at AS at, coalesce(s.radius_meters, 500) AS radius, p.lat, p.lng
+  FROM search_requests s JOIN points p ON s.address = p.address
+  WHERE s.tool = 'find_parking_near_address' AND coalesce(s.status, 'VACANT') = 'VACANT'),
+m AS (SELECT spaceid, latitude AS mlat, longitude AS mlng FROM inventory
+      WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+d AS (SELECT r.*, m.spaceid, """ + _HAVERSINE.format(a="r.", b="m.m") + """ AS dist FROM r, m),
+near AS (SELECT * FROM d WHERE dist <= radius),
+known AS (SELECT * FROM history WHERE spaceid IS NOT NULL AND event_timestamp IS NOT NULL),
+seen AS (
+  SELECT n.request_id, coalesce(bool_or(h.occupancystate = 'VACANT'), false) AS any_vacant
+  FROM near n ASOF LEFT JOIN known h ON n.spaceid = h.spaceid AND n.at >= h.event_timestamp GROUP BY n.request_id)
+SELECT CAST(floor(lat / 0.005) AS INTEGER) AS cell_lat, CAST(floor(lng / 0.005) AS INTEGER) AS cell_lng,
+       count(*) AS searches, count(*) FILTER (WHERE any_vacant IS NOT TRUE) AS unmet,
+       count(*) FILTER (WHERE any_vacant IS NULL) AS no_meters,
+       count(*) FILTER (WHERE any_vacant IS NOT TRUE) / count(*) AS unmet_share
+FROM r LEFT JOIN seen USING (request_id) GROUP BY 1, 2""")
+
+METER_VERSIONS_SQL = r"""
+WITH flat AS (
+  SELECT * EXCLUDE latlng,
+         CASE WHEN regexp_full_match(latlng.latitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+              THEN TRY_CAST(latlng.latitude AS DOUBLE) END AS latitude,
+         CASE WHEN regexp_full_match(latlng.longitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+              THEN TRY_CAST(latlng.longitude AS DOUBLE) END AS longitude
+  FROM inventory_snapshots),
+pulls AS (
+  SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS n, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS after
+  FROM (SELECT DISTINCT snapshot_date FROM flat)),
+meters AS (
+  SELECT * FROM flat QUALIFY row_number() OVER (PARTITION BY snapshot_date, spaceid ORDER BY
+    latitude NULLS LAST, longitude NULLS LAST, blockface NULLS LAST, metertype NULLS LAST, ratetype NULLS LAST,
+    raterange NULLS LAST, timelimit NULLS LAST) = 1),
+runs AS (
+  SELECT *, n - row_number() OVER (PARTITION BY spaceid, blockface, latitude, longitude, metertype, ratetype, raterange, timelimit
+                                   ORDER BY n) AS run
+  FROM meters JOIN pulls USING (snapshot_date))
+SELECT spaceid, min(snapshot_date) AS valid_from,
+       CASE WHEN max(n) < (SELECT max(n) FROM pulls) THEN max(after) END AS valid_to,
+       blockface, latitude, longitude, metertype, ratetype, raterange, timelimit
+FROM runs GROUP BY spaceid, run, blockface, latitude, longitude, metertype, ratetype, raterange, timelimit"""
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 REFERENCE_SQL = {
     "load_occupancy": OCCUPANCY_HISTORY_SQL,
@@ -564,4 +627,9 @@ REFERENCE_SQL = {
     "read_published_version": PUBLISHED_VERSION_SQL,
     "spots_near_address_current": NEAREST_CURRENT_VACANT_TO_LANDMARK_SQL,
     "parse_blockface": BLOCKFACE_PARTS_SQL,
+    "compact_history": OCCUPANCY_HISTORY_SQL,
+    "inventory_history": METER_VERSIONS_SQL,
+    "meter_rate_compliance": METER_RATE_COMPLIANCE_SQL,
+    "occupancy_trend_by_blockface": OCCUPANCY_TREND_SQL,
+    "unmet_demand": UNMET_DEMAND_SQL,
 }

@@ -5,7 +5,7 @@ loudly instead of silently changing a table.
 """
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DoubleType, IntegerType, LongType, StringType,
+    ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampNTZType, TimestampType,
 )
 
@@ -36,6 +36,9 @@ METER_INVENTORY = _s(
     ("latlng", LATLNG),
 )
 
+# Every inventory pull, by its date.
+INVENTORY_SNAPSHOTS = StructType([StructField("snapshot_date", DateType(), True), *METER_INVENTORY.fields])
+
 ADDRESS_CANDIDATES = _s(("address_key", StringType()), ("match_rank", IntegerType()),
                         ("lat", DoubleType()), ("lng", DoubleType()),
                         ("display_name", StringType()))
@@ -70,6 +73,7 @@ TABLE_SCHEMAS = {
     "feed_events": FEED_EVENTS,
     "feed_documents": FEED_DOCUMENTS,
     "meter_inventory": METER_INVENTORY,
+    "inventory_snapshots": INVENTORY_SNAPSHOTS,
     "address_candidates": ADDRESS_CANDIDATES,
     "search_requests": SEARCH_REQUESTS,
     "chat_replies": CHAT_REPLIES,

@@ -46,8 +46,10 @@ def try_create_lock(spark: SparkSession, path: str) -> bool:
         out = fs.create(p, False)
         out.close()
         return True
-    except Exception:  # the file exists: another run holds the lock
-        return False
+    except Exception:
+        if fs.exists(p):  # another run holds the lock
+            return False
+        raise
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

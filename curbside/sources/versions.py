@@ -67,6 +67,12 @@ def latest_version(spark: SparkSession, table: str) -> int | None:
     return done[-1] if done else None
 
 
+def latest_folder(spark: SparkSession, table: str) -> str | None:
+    """The data folder of the newest committed version."""
+    version = latest_version(spark, table)
+    return None if version is None else _vdir(table, version)
+
+
 def read_version(spark: SparkSession, table: str, version: int | None = None,
                  schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
     """Read a committed version (the newest when ``version`` is None).
