@@ -126,9 +126,10 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ``id, text, starts`` to segments. Of equal segments of a batch all but
-    the first come without words: they are copies already."""
+    """Rows ``id, text, starts`` to segments; rows without starts have none. Of equal
+    segments of a batch all but the first come without words: they are copies already."""
     for batch in batches:
+        batch = batch.filter(batch.column(2).is_valid())
         ids, wanted, first, rows = batch.column(0).to_pylist(), batch.column(2), {}, []
         for i, anchors, starts, counts, words in _anchors(batch.column(1)):
             repeated = np.isin(starts, wanted[i].values.to_numpy(zero_copy_only=False))
@@ -218,7 +219,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Stored, so that the join below has two plain sides and a hot anchor can be split.
     shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor").checkpoint()
     starts = anchors.join(shared, "anchor", "left_semi").groupBy("id").agg(F.collect_list("start").alias("starts"))
-    segments = named.join(starts, "id").select("id", "text", "starts").mapInArrow(_cut, SEGMENT)
+    # A left join, like the last one below: both then read one shuffle of the texts.
+    segments = texts.join(starts, "id", "left").select("id", "text", "starts").mapInArrow(_cut, SEGMENT)
     # Known copies need no search: they are dealt out by themselves, not by a hot anchor.
     shard = F.when(F.col("words").isNull(), F.xxhash64("id", "start")).otherwise(F.col("anchor"))
     ranges = (segments.repartition(shard).sortWithinPartitions("anchor", "words", "id", "start")
