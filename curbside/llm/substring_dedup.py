@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +42,19 @@ class WaveletMatrix:
             before = np.r_[0, np.cumsum(np.bitwise_count(packed), dtype=np.int64)]
             self.levels.append((shift, packed, before, len(ones) - int(ones.sum())))
             symbols = np.concatenate([symbols[~ones], symbols[ones]])
+        every = np.arange(1 << bits)
+        self.first = self._sorted_place(every, np.zeros_like(every))
+
+    def _sorted_place(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where each symbol, put at each position, would come below the last level."""
+        for shift, packed, before, zeros in self.levels:
+            ones = before[at >> 6] + np.bitwise_count(packed[at >> 6] & ((np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)))
+            at = np.where((symbols >> shift & 1).astype(bool), zeros + ones, at - ones)
+        return at
 
     def rank(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
         """How often each symbol occurs before each position."""
-        low = np.zeros_like(at)
-        for shift, packed, before, zeros in self.levels:
-            one = (symbols >> shift & 1).astype(bool)
-            low, at = (np.where(one, zeros + n, i - n) for i in (low, at) for n in [
-                before[i >> 6] + np.bitwise_count(packed[i >> 6] & ((np.uint64(1) << (i & 63).astype(np.uint64)) - np.uint64(1)))])
-        return at - low
+        return self._sorted_place(symbols, at) - self.first[symbols]
 
 
 class TextIndex:
@@ -67,8 +72,12 @@ class TextIndex:
         self.matrix = WaveletMatrix(transformed, max(1, int(text.max()).bit_length()))
 
     def extend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The suffixes that begin with each symbol followed by what low:high begin with."""
-        return self.below[symbols] + self.matrix.rank(symbols, low), self.below[symbols] + self.matrix.rank(symbols, high)
+        """The suffixes that begin with each symbol followed by what low:high begin with.
+        All ranges stand for patterns of one length, so equal ones begin alike; each
+        is looked up once."""
+        _, one, which = np.unique(low * len(self.below) + symbols, return_index=True, return_inverse=True)
+        symbols = symbols[one]
+        return tuple((self.below[symbols] + self.matrix.rank(symbols, end[one]))[which] for end in (low, high))
 
 
 def later_copies(segments: list[np.ndarray], size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -167,9 +176,15 @@ def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return batch
 
     for batch in batches:
+        known = batch.filter(batch.column(3).is_null())
+        if len(known):
+            begin = known.column(2).cast(pa.int64())
+            end = pc.add(begin, pc.add(known.column(4).cast(pa.int64()), WINDOW - 1))
+            yield pa.RecordBatch.from_arrays([known.column(1), begin, end], ["id", "begin", "end"])
+            batch = batch.filter(batch.column(3).is_valid())
         for a, doc, start, words, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if words is None or (a, words) == last:
-                if words is None or (doc, start) != held[-1][:2]:  # else a repeated row
+            if (a, words) == last:
+                if (doc, start) != held[-1][:2]:  # else a repeated row
                     out.append((doc, start, start + n + WINDOW - 1))
                 continue
             if a != anchor and size >= INDEXED:
