@@ -57,6 +57,8 @@ class Vocabulary:
         order = sorted(self.ranks)
         self.pairs, self.pair_ranks = np.array(order), np.array([self.ranks[k] for k in order])
         self.results = np.array(self.merged)
+        self.letters = np.array(self.single)
+        self.letter_ranks = self._rank(self.letters[:, None], self.letters)
         self.known = {t: np.int32(i).tobytes() for t, i in self.special.items()}
         self.at_special = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
 
@@ -75,8 +77,8 @@ class Vocabulary:
                 for r in rows:
                     out[r] = np.array(self._merge_long([self.single[b] for b in words[r]]), np.int32).tobytes()
                 continue
-            parts = np.array(self.single)[np.frombuffer(b"".join([words[r] for r in rows]), np.uint8).reshape(len(rows), n)]
-            ranks = self._rank(parts[:, :-1], parts[:, 1:])
+            letters = np.frombuffer(b"".join([words[r] for r in rows.tolist()]), np.uint8).reshape(len(rows), n)
+            parts, ranks = self.letters[letters], self.letter_ranks[letters[:, :-1], letters[:, 1:]]
             while len(rows):
                 least = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(rows), int)
                 best = ranks[np.arange(len(rows)), least] if ranks.shape[1] else np.full(len(rows), NONE)
@@ -119,10 +121,12 @@ class Vocabulary:
 
     def _learn(self, texts: list[str]) -> None:
         """Remember the ids of stretches of text that no split rule looks beyond."""
-        words = [SPLIT.findall(t) for t in texts]
-        unseen = list(dict.fromkeys(w for found in words for w in found))
-        ids = dict(zip(unseen, self.merge([w.encode() for w in unseen]), strict=True))
-        self.known.update((t, b"".join([ids[w] for w in found])) for t, found in zip(texts, words, strict=True))
+        # Letters after at most one blank are one word; alone, each word is a stretch too.
+        mixed = [t for t in texts if not t.removeprefix(" ").isalpha()]
+        words = list(map(SPLIT.findall, mixed))
+        unseen = list(set(texts).difference(mixed).union(*words).difference(self.known))
+        self.known.update(zip(unseen, self.merge([w.encode() for w in unseen]), strict=True))
+        self.known.update((t, b"".join([self.known[w] for w in found])) for t, found in zip(mixed, words, strict=True) if len(found) != 1)
 
     def _stretches(self, text: str) -> list[str]:
         """Cut a text so that the split rule looks beyond no cut. A blank belongs
