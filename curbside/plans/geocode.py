@@ -61,35 +61,42 @@ def _street_text(text):
 
 
 def _block_key(street):
-    """Blocking key: the house number when there is one, else the first word."""
+    """What an address is looked up by: its house number, else its longest word."""
     number = F.regexp_extract(street, HOUSE_NUMBER, 1)
-    return F.when(number != "", F.concat(F.lit("#"), number)).otherwise(F.split(street, " ")[0])
+    words = F.transform(F.split(street, " "), lambda w: F.struct(F.length(w).alias("n"), w.alias("w")))
+    return F.when(number != "", F.concat(F.lit("#"), number)).otherwise(F.array_max(words)["w"])
+
+
+def _block_keys(street):
+    """What a gazetteer entry is found by: its house number and each of its words."""
+    return F.array_distinct(F.concat(F.array(_block_key(street)), F.split(street, " ")))
 
 
 def fuzzy_geocode(addresses: DataFrame, candidates: DataFrame, address_col: str = "address",
-                  min_score: float = 0.8, max_edits: int = 6) -> DataFrame:
+                  min_score: float = 0.8) -> DataFrame:
     """Resolve addresses, falling back to similarity for misspelt or partial
     ones: ``address, address_key, lat, lng, score, method, resolved``.
 
     Exact key matches come first (``method = 'exact'``, score 1). Others are
-    compared only with gazetteer entries sharing their house number (or first
-    word) -- a blocking join, never all pairs -- by edit distance relative to
-    the longer text, a candidate that extends the text counting as 0.9. The
+    compared only with gazetteer entries sharing their house number (without
+    one, their longest word) -- a blocking join, never all pairs -- by edit
+    distance relative to the longer text, a candidate that contains the text, or
+    with a house number begins with it, counting as 0.9. The
     best entry at or above ``min_score`` wins (ties to the smallest key);
     ``method = 'fuzzy'``.
     """
     exact = resolve_addresses(addresses, candidates, address_col)
     best = best_candidates(candidates).withColumn("street", _street_text(F.col("address_key"))) \
-        .withColumn("block", _block_key(F.col("street")))
+        .withColumn("block", F.explode(_block_keys(F.col("street"))))
     todo = exact.where(~F.col("resolved") & (trim_space(F.col("address")) != "")).select(
         "address", _street_text(F.col("address")).alias("q"))
     todo = todo.withColumn("block", _block_key(F.col("q")))
     pairs = todo.join(best.select(F.col("address_key").alias("cand_key"), "street", "block", "lat", "lng"), "block")
-    edits = F.levenshtein(F.col("q"), F.col("street"), max_edits)
     longest = F.greatest(F.length("q"), F.length("street"))
-    score = F.when(edits >= 0, F.lit(1.0) - edits / longest).otherwise(F.lit(0.0))
-    score = F.greatest(score, F.when(F.col("street").startswith(F.col("q")) & (F.length("q") >= 5), F.lit(0.9))
-                       .otherwise(F.lit(0.0)))
+    score = F.lit(1.0) - F.levenshtein(F.col("q"), F.col("street")) / longest
+    within = F.when(F.col("block").startswith("#"), F.col("street").startswith(F.col("q"))) \
+        .otherwise(F.concat(F.lit(" "), "street").contains(F.concat(F.lit(" "), "q")))
+    score = F.greatest(score, F.when(within & (F.length("q") >= 5), F.lit(0.9)).otherwise(F.lit(0.0)))
     scored = pairs.withColumn("score", score).where(F.col("score") >= F.lit(min_score))
     pick = scored.groupBy("address").agg(
         F.min(F.struct((-F.col("score")).alias("s"), F.col("cand_key").alias("k"), "lat", "lng")).alias("m"))

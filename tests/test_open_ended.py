@@ -31,7 +31,7 @@ def test_fuzzy_geocode_recovers_typos(spark):
     cands = spark.createDataFrame(gazetteer, "address_key string, match_rank int, lat double, lng double, "
                                              "display_name string")
     queries = ["100 n main st", "100 N MIAN ST", "2400 W ROSE AV", "512 S SPRNG ST", "120 W ROSE",
-               "999 NOWHERE LN", "", "100   N   Main  St"]
+               "999 NOWHERE LN", "", "100   N   Main  St", "spring st", "N MAIN ST"]
     got = {r.address: r for r in fuzzy_geocode(spark.createDataFrame([(q,) for q in queries], "address string"),
                                                 cands).collect()}
     assert got["100 n main st"].method == "exact"
@@ -40,4 +40,6 @@ def test_fuzzy_geocode_recovers_typos(spark):
     assert got["2400 W ROSE AV"].address_key == "2400 W ROSE AVE, LOS ANGELES, CA"
     assert got["512 S SPRNG ST"].address_key == "512 S SPRING ST, LOS ANGELES, CA"
     assert got["120 W ROSE"].address_key == "120 W ROSE AVE, LOS ANGELES, CA"
+    assert got["spring st"].address_key == "100 S SPRING ST, LOS ANGELES, CA"
+    assert got["N MAIN ST"].address_key == "100 N MAIN ST, LOS ANGELES, CA"
     assert not got["999 NOWHERE LN"].resolved and not got[""].resolved
