@@ -23,22 +23,32 @@ SPANS = "array<struct<kind: string, start: long, end: long>>"
 class Rule:
     """Matches of ``pattern`` are taken from the left without overlap, each as
     long as can be; those that ``keep`` doesn't match as a whole are dropped. The
-    first pass looks for ``sign``, which every kept match holds, or for ``pattern``."""
+    first pass looks for ``sign``, which every kept match holds, or for ``pattern``.
+    ``head`` matches by itself and begins every match; it is enough to find those."""
     kind: str
     pattern: str
     keep: str
     sign: str = ""
+    head: str = ""
 
 
 def _assigned(length: str) -> str:
     return (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]""" + length + ")")
 
 
+_KEY_LINE = r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+#: What stands between the lines of a key, also in quoted or escaped text.
+_BREAK = r"""(?:[\s"'\\,>]|\\[nrt])+"""
+#: A key ends with its END line. Where that is missing, it ends with its last line of
+#: base64: the lines are long but for the last one.
+_KEY = (_KEY_LINE + r"(?:(?:-{0,4}[^-])*-----END [A-Z ]*PRIVATE KEY-----"
+        r"|(?:\s+[A-Za-z-]+:\x20[^\n]*)*(?:" + _BREAK + "[A-Za-z0-9+/=]{16,})+(?:" + _BREAK + "[A-Za-z0-9+/=]+)?)?")
+
 RULES = (
     Rule("assign", _assigned("+"), _assigned("{8,}")),
     Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]+", r"[0-9a-f]{32,}", "[0-9a-f]{32}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _KEY, _KEY, _KEY_LINE, _KEY_LINE),
     Rule("hub_token", r"gh[opsu]_[A-Za-z0-9]+", r"gh[opsu]_[A-Za-z0-9]{20,}"),
 )
 
@@ -47,7 +57,7 @@ class Scanner:
     def __init__(self, rules: tuple[Rule, ...]):
         self.rules = rules
         self.any = Automaton([r.sign or r.pattern for r in rules], anywhere=True)
-        self.starts = Automaton([r.pattern for r in rules], anywhere=True, back=True)
+        self.starts = Automaton([r.head or r.pattern for r in rules], anywhere=True, back=True)
         self.each = [(Automaton([r.pattern], anywhere=False), Automaton([r.keep], anywhere=False)) for r in rules]
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:

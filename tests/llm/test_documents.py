@@ -147,6 +147,21 @@ def test_secrets(spark):
     assert masked[501] is None and all(bool(got[i]) <= ("[secret]" in masked[i]) for i in range(500))
 
 
+def test_private_keys_go_as_a_whole(spark):
+    # Made-up lines in the form of keys.
+    begin, end, line = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "Ab3/" * 16
+    about = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,5F00\n\n"
+    texts = {
+        f"é {begin}\n{line}\n{line}\nQz9=\n{end}\nmore text": "é [secret]\nmore text",
+        f"{begin}\r\n{about}{line}\r\nQz9=\r\n{end} more": "[secret] more",
+        f"{begin}\n{about}{line}\n{line}\nQz9=\n\nmore text": "[secret]\n\nmore text",
+        f'k = "{begin}\\n{line}\\nQz9=\\n{end}\\n"': 'k = "[secret]\\n"',
+        f"{begin}\n{line[:20]}": "[secret]", f"{begin}\nis how it begins": "[secret]\nis how it begins",
+        f"{begin}\n{line}\n{end} and {begin}\n{line}\n{end}": "[secret] and [secret]"}
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r.text for r in secret_scan.redact(df).collect()] == list(texts.values())
+
+
 def test_automaton_finds_what_expressions_match():
     patterns = ["ab*c", "[^a-c]{2,3}d", "(x|yz)+", "a.c?"]
     machine, rnd = Automaton(patterns, anywhere=True), random.Random(1)
