@@ -6,6 +6,8 @@ runs of ``RUN`` words, depends on its words alone, so equal passages share it.
 1. Anchors are counted over all documents; those found once can't repeat.
 2. Around each other anchor, the words of its windows are cut out as a segment and
    sent to the anchor's shard. Equal segments combine before and after the shuffle.
+   Of an anchor found very often, each window goes by itself to a shard of its own,
+   as a digest: no shard holds all that stands around a common passage.
 3. Each shard keeps its segments in a compressed full-text index: a wavelet matrix
    over the Burrows-Wheeler transform. Streamed segments are searched backwards,
    word by word; a window that still matches elsewhere after ``WINDOW`` words is a
@@ -14,18 +16,22 @@ runs of ``RUN`` words, depends on its words alone, so equal passages share it.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.words import hashed_words, windows
 from curbside.session import ensure_checkpoint_dir
 
 WINDOW, RUN = 20, 5
+#: Anchors found more often are dealt out window by window.
+OFTEN = 1_000
+DIGEST = 16
 #: Words of segments that a shard indexes at a time (whole anchors always).
 INDEXED = 1_000_000
 SEGMENT = "anchor long, id long, start int, words binary, n int"
@@ -134,22 +140,43 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["anchor", "id", "start"])
 
 
+def _united(rows: list[list]) -> list[list]:
+    """Known copies that follow each other in a document as one row."""
+    out: list[list] = []
+    for row in rows:
+        if out and row[3] is None is out[-1][3] and row[1] == out[-1][1] and row[2] == out[-1][2] + out[-1][4]:
+            out[-1][4] += row[4]
+        else:
+            out.append(row)
+    return out
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows ``id, text, starts`` to segments; rows without starts have none. Of equal
-    segments of a batch all but the first come without words: they are copies already."""
+    segments of a batch all but the first come without words: they are copies already.
+    A start below 0 stands for ``-1 - start`` of an anchor found very often, whose
+    windows come one by one, with a digest for words."""
     for batch in batches:
         batch = batch.filter(batch.column(2).is_valid())
         ids, wanted, first, rows = batch.column(0).to_pylist(), batch.column(2), {}, []
+
+        def add(row: list) -> None:
+            rows.append(row)
+            known = first.setdefault((row[0], row[3]), row)
+            if known[1:3] < row[1:3]:
+                row[3] = None
+            elif known[1:3] > row[1:3]:
+                first[row[0], row[3]], known[3] = row, None
+
         for i, anchors, starts, counts, words in _anchors(batch.column(1)):
-            repeated = np.isin(starts, wanted[i].values.to_numpy(zero_copy_only=False))
+            own = wanted[i].values.to_numpy(zero_copy_only=False)
+            often, repeated = np.isin(starts, -1 - own), np.isin(starts, own)
+            for anchor, start, n in zip(anchors[often].tolist(), starts[often].tolist(), counts[often].tolist(), strict=True):
+                for at in range(start, start + n):
+                    add([anchor, ids[i], at, hashlib.blake2b(words[at:at + WINDOW], digest_size=DIGEST).digest(), 1])
             for anchor, start, n in zip(anchors[repeated].tolist(), starts[repeated].tolist(), counts[repeated].tolist(), strict=True):
-                part = words[start:start + n + WINDOW - 1].tobytes()
-                rows.append([anchor, ids[i], start, part, n])
-                known = first.setdefault((anchor, part), rows[-1])
-                if known[1:3] < rows[-1][1:3]:
-                    rows[-1][3] = None
-                elif known[1:3] > rows[-1][1:3]:
-                    known[3], first[anchor, part] = None, rows[-1]
+                add([anchor, ids[i], start, words[start:start + n + WINDOW - 1].tobytes(), n])
+        rows = _united(rows)
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (
                 pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32()), strict=True)], ["anchor", "id", "start", "words", "n"])
@@ -158,7 +185,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments, sorted by anchor, words, id and start, to the ranges of words that go."""
     held: list[tuple[int, int, np.ndarray]] = []
-    size, anchor, last = 0, None, None
+    size, anchor, last, origin = 0, None, None, None
     out: list[tuple[int, int, int]] = []
 
     def search() -> None:
@@ -184,13 +211,16 @@ def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch = batch.filter(batch.column(3).is_valid())
         for a, doc, start, words, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if (a, words) == last:
-                if (doc, start) != held[-1][:2]:  # else a repeated row
+                if (doc, start) != origin:  # else a repeated row
                     out.append((doc, start, start + n + WINDOW - 1))
                 continue
+            last, origin = (a, words), (doc, start)
+            if len(words) == DIGEST:  # equal windows follow each other: nothing to search
+                continue
             if a != anchor and size >= INDEXED:
                 search()
                 held, size = [], 0
-            anchor, last = a, (a, words)
+            anchor = a
             held.append((doc, start, np.frombuffer(words, np.uint64)))
             size += len(held[-1][2])
         if out:
@@ -217,6 +247,24 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(texts, pa.string())], ["id", "n_words", "n_removed", "kept"])
 
 
+def _segments(texts: DataFrame) -> DataFrame:
+    """The segments of ``id, text`` around anchors found more than once."""
+    anchors = texts.where(F.col("id").isNotNull()).mapInArrow(_counted, "anchor long, id long, start int")
+    # Stored, so that the join below has two plain sides and a hot anchor can be split.
+    shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "anchor", (F.col("n") > OFTEN).alias("often")).checkpoint()
+    start = F.when(F.col("often"), -1 - F.col("start")).otherwise(F.col("start"))
+    starts = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_list(start).alias("starts"))
+    # A left join, like the last one of remove_repeats: both then read one shuffle of the texts.
+    return texts.join(starts, "id", "left").select("id", "text", "starts").mapInArrow(_cut, SEGMENT)
+
+
+def _shard() -> Column:
+    """What segments are dealt out by. Known copies need no search and go by themselves."""
+    return (F.when(F.col("words").isNull(), F.xxhash64("id", "start"))
+            .when(F.length("words") == DIGEST, F.xxhash64("words")).otherwise(F.col("anchor")))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col, n_words, n_removed, kept``.
 
@@ -229,16 +277,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    named = texts.where(F.col("id").isNotNull())
-    anchors = named.mapInArrow(_counted, "anchor long, id long, start int")
-    # Stored, so that the join below has two plain sides and a hot anchor can be split.
-    shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor").checkpoint()
-    starts = anchors.join(shared, "anchor", "left_semi").groupBy("id").agg(F.collect_list("start").alias("starts"))
-    # A left join, like the last one below: both then read one shuffle of the texts.
-    segments = texts.join(starts, "id", "left").select("id", "text", "starts").mapInArrow(_cut, SEGMENT)
-    # Known copies need no search: they are dealt out by themselves, not by a hot anchor.
-    shard = F.when(F.col("words").isNull(), F.xxhash64("id", "start")).otherwise(F.col("anchor"))
-    ranges = (segments.repartition(shard).sortWithinPartitions("anchor", "words", "id", "start")
+    ranges = (_segments(texts).repartition(_shard()).sortWithinPartitions("anchor", "words", "id", "start")
               .mapInArrow(_searched, "id long, begin long, end long"))
     gone = ranges.groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
     return texts.join(gone, "id", "left").select("id", "text", "ranges").mapInArrow(

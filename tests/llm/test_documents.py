@@ -110,6 +110,21 @@ def test_repeats(docs, rows):
     assert {r.doc_id: tuple(r)[1:] for r in substring_dedup.remove_repeats(docs).collect()} == expected
 
 
+def test_repeats_around_a_common_passage(spark):
+    passage = " ".join(f"common{k}" for k in range(30))
+    texts = [" ".join([*(f"a{i}x{k}" for k in range(20)), passage, *(f"b{i}x{k}" for k in range(20))]) for i in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
+    got = {r.id: r for r in substring_dedup.remove_repeats(docs, "id").collect()}
+    assert got[0].kept == texts[0] and all(got[i].kept == texts[i].replace(passage + " ", "") for i in range(1, 1500))
+    assert substring_dedup._segments(docs).groupBy(substring_dedup._shard()).count().agg(F.max("count")).first()[0] <= substring_dedup.OFTEN
+
+
+def test_repeats_of_windows_dealt_out_one_by_one(docs, rows, monkeypatch):
+    expected = sorted(map(tuple, substring_dedup.remove_repeats(docs).collect()))
+    monkeypatch.setattr(substring_dedup, "OFTEN", 3)
+    assert sorted(map(tuple, substring_dedup.remove_repeats(docs).collect())) == expected
+
+
 def test_quality_statistics_and_verdicts(docs, rows, spark):
     got = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
     for i, t in rows:
