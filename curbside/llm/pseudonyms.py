@@ -24,11 +24,20 @@ ROUNDS = 8
 DAY_HALVES = (250, 292)
 
 MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
 PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|(?<![\d.-])\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d/-]|\.\d)"
-ANY = "|".join((MAIL, ADDRESS, DATE, PHONE, CARD))
+#: Numbers of other countries, with a + and up to 15 digits.
+ABROAD = r"(?<![\w+])\+[1-9](?:[ .()/-]{0,3}\d){7,14}(?!\d)"
+OTHERS = "|".join((MAIL, ADDRESS, DATE, PHONE, ABROAD))
+#: Neighbouring numbers of 13 digits or more in all. Cards among them are unbroken or
+#: grouped as usual, or else grouped in any way.
+NUMBERS = rf"(?<![\d.-])(?=\d(?:[ -]?\d){{12}})\d(?:\d|[ -](?!{OTHERS})\d)*+-?+"
+USUAL_CARD = r"(?<![\d.-])(?=(\d{13,19}(?![\d-])|\d{4}(?:[ -]\d{4}){3}(?![\d-])|\d{4}[ -]\d{6}[ -]\d{4,5}(?![\d-])))"
+CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
+ANY = f"{OTHERS}|{NUMBERS}"
+#: Country codes of one and two digits; all others have three.
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
 def _keystream(key: str, tweak: str, turn: Column, half: Column) -> Column:
@@ -108,11 +117,27 @@ def _card(m: Column, key: str) -> Column:
     return _laid_out(m, F.concat(payload, ((10 - _check_sum(payload, 0) % 10) % 10).cast("string")))
 
 
+def _cards(m: Column, key: str) -> Column:
+    """Neighbouring numbers with the valid cards among them replaced, and how many those are."""
+    found = F.concat(F.regexp_extract_all(m, F.lit(USUAL_CARD), F.lit(1)), F.regexp_extract_all(m, F.lit(CARD), F.lit(0)))
+    valid = F.filter(found, lambda c: _check_sum(F.regexp_replace(c, "[^0-9]", ""), 1) % 10 == 0)
+
+    def replaced(s, c):
+        # What overlaps an earlier card is no longer there.
+        return F.when(s["text"].contains(c), F.struct(
+            F.overlay(s["text"], _card(c, key), F.call_function("locate", c, s["text"])).alias("text"), (s["n"] + 1).alias("n"))
+            ).otherwise(s)
+    return F.aggregate(valid, F.struct(m.alias("text"), F.lit(0).alias("n")), replaced)
+
+
 def _phone(m: Column, key: str) -> Column:
-    """The last ten digits are permuted; the country code stays."""
+    """All digits but the country code are permuted."""
     digits = F.regexp_replace(m, "[^0-9]", "")
-    new = permute_number(F.right(digits, F.lit(10)).cast("long"), 100_000, 100_000, key, "phone")
-    return _laid_out(m, F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), F.lpad(new.cast("string"), 10, "0")))
+    code = F.when(m.startswith("+"), F.length(F.regexp_extract(digits, COUNTRY, 0))).otherwise(F.length(digits) - 10)
+    free = F.length(digits) - code
+    low = F.floor(free / 2)
+    new = permute_number(F.substr(digits, code + 1).cast("long"), F.pow(F.lit(10), free - low), F.pow(F.lit(10), low), key, "phone")
+    return _laid_out(m, F.concat(F.substr(digits, F.lit(1), code), F.call_function("lpad", new.cast("string"), free, F.lit("0"))))
 
 
 def _octets(m: Column) -> Column:
@@ -145,14 +170,16 @@ def _mail(m: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one candidate; NULL if it isn't valid in its format."""
+    """``text, n``: one candidate with its values replaced, and how many were valid in their format."""
     digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
-    return (F.when(value.contains("@"), _mail(value, key))
-            .when(value.rlike(f"^(?:{ADDRESS})$"),
-                  F.when(F.forall(_octets(value), lambda x: x < 256), _address(value, key)))
-            .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
-            .when(digits < 13, _phone(value, key))
-            .when(_check_sum(F.regexp_replace(value, "[^0-9]", ""), 1) % 10 == 0, _card(value, key)))
+    one = (F.when(value.contains("@"), _mail(value, key))
+           .when(value.rlike(f"^(?:{ADDRESS})$"),
+                 F.when(F.forall(_octets(value), lambda x: x < 256), _address(value, key)))
+           .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
+           .otherwise(_phone(value, key)))
+    several = ~value.contains("@") & ~value.startswith("+") & (digits > 12)
+    return F.when(several, _cards(value, key)).otherwise(F.transform(F.array(one), lambda new: F.struct(
+        F.coalesce(new, value).alias("text"), F.when(new.isNull(), 0).otherwise(1).alias("n")))[0])
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -168,11 +195,11 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     """
     text = body(text_col)
     found = F.when(text.rlike(ANY), F.transform(
-        F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda m: F.struct(m.alias("old"), pseudonym(m, key).alias("new"))))
+        F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda m: pseudonym(m, key)))
     marked = docs.withColumn("__found", found)
     between = F.zip_with(F.split(text, ANY, -1), F.col("__found"), lambda a, m: F.concat(
-        a, F.coalesce(m["new"], m["old"], F.lit(""))))
-    count = F.size(F.filter(F.col("__found"), lambda m: m["new"].isNotNull()))
+        a, F.coalesce(m["text"], F.lit(""))))
+    count = F.aggregate("__found", F.lit(0), lambda n, m: n + m["n"])
     return (marked.withColumn("n_pseudonyms", F.when(F.col("__found").isNull(), 0).otherwise(count).cast("long"))
             .withColumn(text_col, F.when(F.col("__found").isNull(), F.col(text_col)).otherwise(F.array_join(between, "")))
             .drop("__found"))

@@ -203,6 +203,28 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert sorted(r.n for r in numbers.collect()) == list(range(42))
 
 
+def test_pseudonyms_of_cards_and_phones_beside_other_numbers(spark):
+    # Made-up personal data.
+    cards = [
+        ("", "4111 1111 1111 1111", " 12/27"), ("", "4111111111111111", " 123"), ("room 12 ", "4111111111111111", ""),
+        ("in 2024 ", "4111 1111 1111 1111", " 2027"), ("", "3782 822463 10005", " 1234"), ("", "411111 1111111111", ""),
+        ("", "4111 1111 1111 1111", " from 10.0.0"), ("5512 ", "4111-1111-1111-1111", "")]
+    pairs = ["4111111111111111 5500000000000004", "4111 1111 1111 1111 319 555 5132", "4111111111111111 2024-02-29",
+             "4111111111111111 10.0.0.1", "4111111111111111 4111111111111111"]
+    phones = ["+44 20 7946 0958", "+49 (0)30 123456", "+353 1 496 0123", "+4930123456"]
+    df = spark.createDataFrame(list(enumerate([*map("".join, cards), *pairs, *phones])), "doc_id long, text string")
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(df, "key").collect()}
+    for i, (before, card, after) in enumerate(cards):
+        new = got[i].text.removeprefix(before).removesuffix(after)
+        assert got[i].n_pseudonyms == 1 and new != card and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", card), card
+    for i, text in enumerate(pairs, len(cards)):
+        assert got[i].n_pseudonyms == 2, text
+    for i, text in enumerate(phones, len(cards) + len(pairs)):
+        code = re.match(r"\+(44|49|353)", text)[0]
+        assert got[i].n_pseudonyms == 1 and got[i].text != text and got[i].text.startswith(code), text
+        assert re.sub(r"\d", "0", got[i].text) == re.sub(r"\d", "0", text)
+
+
 def _tokenizer(name):
     return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
