@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-UNSEEN = {"head", "script", "style", "template", "noscript", "title", "iframe", "object", "svg", "datalist", "textarea", "audio", "video"}
+UNSEEN = {"head", "script", "style", "template", "noscript", "title", "iframe", "object", "svg", "datalist", "audio", "video"}
+#: Any other start tag, or text, ends an open head.
+IN_HEAD = {"title", "meta", "link", "style", "script", "base", "template", "noscript", "basefont", "bgsound", "noframes"}
 #: Blocks with an empty line around them, and those without.
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure", "hr"}
 BLOCKS = SPACED | {"address", "article", "aside", "body", "caption", "dd", "details", "div", "dt", "fieldset", "figcaption",
@@ -60,10 +62,20 @@ class Layout(HTMLParser):
             lines.append("")
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].hidden:
-            self.line.append(data)
+        if self.open[-1].tag == "head" and data.strip():
+            self._close(len(self.open) - 1)
+        if self.open[-1].hidden:
+            return
+        if self.open[-1].tag == "textarea" and not self.kept_space:
+            *lines, data = data.split("\n")
+            for line in lines:
+                self.line.append(line)
+                self._end_line()
+        self.line.append(data)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
         if tag in ENDS:
             self._end_open(*ENDS[tag])
         elif tag in BLOCKS:

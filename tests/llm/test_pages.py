@@ -48,5 +48,8 @@ def test_layout(spark):
             "<div hidden>no</div><div style='display: none'>no</div><script>no</script><pre> k\n  l</pre>end<br>x &amp; y")
     assert rendered(html) == "a\n\nb c\n\n- x\n- y\n  1. 1\n  2. 2\n\naa  b\nc   ddd\n\n k\n  l\n\nend\nx & y"
     assert rendered("<div>" * 20_000 + "deep") == "deep" and rendered("</p></td>stray") == "stray"
+    head = "<html><head><meta charset=utf-8><title>T</title>"
+    assert [rendered(head + x) for x in ("<p>Text", "\n Text", "<script>no</script></head><p>Text", "<body>Text")] == ["Text"] * 4
+    assert rendered("<p>a <textarea>one\ntwo</textarea>") == "a one\ntwo"
     rows = spark.createDataFrame([(1, "<p>a"), (1, "<p>a"), (None, None), (2, "")], "page_id long, html string")
     assert sorted((r.page_id or 0, r.text) for r in extract(rows).collect()) == [(0, ""), (1, "a"), (1, "a"), (2, "")]
