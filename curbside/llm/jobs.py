@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from curbside.llm import (
     byte_pairs,
+    decontamination,
     exact_dedup,
+    fill_in_middle,
     jaccard_join,
     packing,
     page_text,
@@ -23,6 +25,7 @@ from curbside.llm import (
     secret_scan,
     substring_dedup,
     web_archives,
+    whitening,
 )
 from curbside.session import fresh_dir
 from curbside.sources.tables import table_path
@@ -107,3 +110,26 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words without the passages that occur earlier."""
     return substring_dedup.remove_repeats(_documents(spark, folder)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading whitened components of every embedding, one row each."""
+    found = whitening.whiten(spark.read.parquet(table_path(folder, "embeddings")))
+    return found.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"),
+        F.col("value").alias("whitened"), F.col("explained")[F.col("at")].alias("explained"), "identity_error")
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was cut for filling in its middle, with digests of the
+    result and of the text restored from it."""
+    found = fill_in_middle.rearrange(_documents(spark, folder))
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of every document that also stand in a benchmark text."""
+    found = decontamination.find_leaks(_documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "longest")
