@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from curbside.operators.clean import build_inventory, clean_events, dedupe_events
+from curbside.operators.clean import build_inventory, clean_events
 from curbside.operators.enrich import enrich_occupancy
-from curbside.operators.merge import compact_history, merge_into_history, read_history
+from curbside.operators.merge import compact_history, fold_events, read_history
 from curbside.schemas import ENRICHED, INVENTORY
 from curbside.sources import storage, versions
 
@@ -63,10 +63,10 @@ def load_occupancy(feed: DataFrame, wh: Warehouse) -> bool:
     ``feed`` has ``spaceid, occupancystate, eventtime, landed_at``. Times are
     parsed, copies resolved (the first landing hour that delivered a key
     fixes its row, the smallest non-NULL state within it), and new keys
-    appended. Returns False when the feed had no rows (nothing is created).
+    appended; an hour may land over several loads. Returns False when the feed
+    had no rows (nothing is created).
     """
-    batch = dedupe_events(clean_events(feed))
-    return merge_into_history(batch, wh.occupancy)
+    return fold_events(clean_events(feed), wh.occupancy)
 
 
 def build_enriched(spark: SparkSession, raw_inventory: DataFrame, wh: Warehouse) -> DataFrame:

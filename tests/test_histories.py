@@ -1,15 +1,15 @@
 """Meter versions, rewritten histories and states at given moments, on small tables."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 from curbside.jobs import assistant
 from curbside.jobs.common import history, tables
-from curbside.operators.merge import read_history
+from curbside.operators.merge import read_history, read_settled
 from curbside.plans import meter_history, pipeline
 from curbside.plans.pipeline import Warehouse
 from curbside.schemas import INVENTORY_SNAPSHOTS
-from tests.fixtures import BATCH_1, BATCH_2, feed
+from tests.fixtures import BATCH_1, BATCH_2, L1, feed
 
 
 def _pulls(spark, *pulls):
@@ -41,14 +41,15 @@ def test_meter_versions_from_pull_to_pull(spark, scratch):
 
 def test_rewritten_history(spark, scratch):
     wh = Warehouse(scratch)
-    for row in BATCH_1 + BATCH_2:
-        pipeline.load_occupancy(feed(spark, [row]), wh)
+    for hour, row in enumerate(BATCH_1 + BATCH_2):  # each hour settles the rows of the one before
+        pipeline.load_occupancy(feed(spark, [(*row[:4], L1 + timedelta(hours=hour))]), wh)
     old = read_history(spark, wh.occupancy)
-    rows = Counter(old.collect())
+    before, rows = set(read_settled(spark, wh.occupancy).inputFiles()), Counter(old.collect())
     assert pipeline.compact(spark, wh)
     new = read_history(spark, wh.occupancy)
+    after = set(read_settled(spark, wh.occupancy).inputFiles())
     assert Counter(new.collect()) == rows == Counter(old.collect())
-    assert len(new.inputFiles()) < len(old.inputFiles()) and not set(new.inputFiles()) & set(old.inputFiles())
+    assert len(after) < len(before) and not after & before
     assert not pipeline.compact(spark, wh)  # nothing new
     pipeline.load_occupancy(feed(spark, BATCH_1 + BATCH_2), wh)
     assert Counter(read_history(spark, wh.occupancy).collect()) == rows

@@ -1,12 +1,19 @@
 """Streaming loads: restarts lose and repeat nothing; results equal the batch load."""
 
-from pyspark.sql import functions as F
+from collections import Counter
+from datetime import timedelta
 
-from curbside.operators.clean import history_from_feed
-from curbside.operators.merge import read_history
+import pytest
+
+from curbside.operators.clean import build_inventory, history_from_feed
+from curbside.operators.enrich import enrich_occupancy
+from curbside.operators.latest import latest_per_key
+from curbside.operators.merge import event_dates, merge_into_history, prune_to_dates, read_history, read_settled
+from curbside.schemas import ENRICHED
+from curbside.sources import versions
 from curbside.sources.landing import land_event_batches
 from curbside.streaming import jobs as streams
-from tests.fixtures import BATCH_1, BATCH_2, feed
+from tests.fixtures import BATCH_1, BATCH_2, L1, L2, feed, inventory
 
 
 def _rows(df):
@@ -40,8 +47,64 @@ def test_current_state_stream(spark, scratch):
     land_event_batches(feed(spark, BATCH_2), drops)
     state = f"{scratch}/state"
     streams.stream_current_state(spark, drops, f"{scratch}/h", state, f"{scratch}/ck").awaitTermination()
-    from curbside.sources import versions
     got = {r.spaceid: r.occupancystate for r in versions.read_version(
         spark, state, schema="spaceid string, occupancystate string, event_timestamp timestamp").collect()}
     assert got == {"A": "OCCUPIED", "B": "OCCUPIED", "C": "VACANT", "D": "VACANT", "E": "VACANT",
                    "F": "VACANT", "Z": "VACANT"}
+
+
+def test_an_hour_in_steps_equals_an_hour_at_once(spark, scratch):
+    """Copies of one event reach the zone at different minutes of an hour, in different batches."""
+    def row(space, state, time, poller, landed):
+        return space, state, f"2024-01-0{time}:00:00", f"raw/poller-{poller}/{landed:%H%M}.json", landed
+
+    steps = [
+        [row("A", "VACANT", "1T08", 0, L1), row("B", "VACANT", "1T08", 0, L1), row("A", "VACANT", "2T09", 0, L1)],
+        [row("A", "OCCUPIED", "1T08", 1, L1 + timedelta(minutes=9)), row("B", "VACANT", "1T09", 1, L1 + timedelta(minutes=9))],
+        [row("B", "OCCUPIED", "1T08", 0, L2), row("B", "OCCUPIED", "1T09", 0, L2), row("D", "VACANT", "1T10", 0, L2)],
+    ]
+    inv = build_inventory(inventory(spark))
+    landed = []
+    for step in steps:
+        landed += step
+        land_event_batches(feed(spark, step), f"{scratch}/zone")
+        for name, run in {
+            "history": lambda h, c: streams.stream_ingest(spark, f"{scratch}/zone", h, c),
+            "enriched": lambda h, c: streams.stream_enrich(spark, f"{scratch}/zone", h, f"{scratch}/located", inv, c),
+            "state": lambda h, c: streams.stream_current_state(spark, f"{scratch}/zone", h, f"{scratch}/current", c),
+            "windows": lambda h, c: streams.stream_vacancy_windows(spark, f"{scratch}/zone", h, f"{scratch}/counts", inv, c),
+        }.items():
+            run(f"{scratch}/{name}", f"{scratch}/{name}-progress").awaitTermination()
+        once = history_from_feed(feed(spark, landed))  # readers see the open hour all along
+        assert _rows(read_history(spark, f"{scratch}/history")) == _rows(once)
+        assert Counter(read_history(spark, f"{scratch}/located", schema=ENRICHED).collect()) == Counter(enrich_occupancy(once, inv).collect())
+        assert _rows(versions.read_version(spark, f"{scratch}/current")) == _rows(latest_per_key(once, "spaceid", "event_timestamp"))
+        counted = spark.read.parquet(f"{scratch}/counts").select("blockface", "window_start", "events", "vacant", "occupied")
+        assert Counter(counted.collect()) == Counter(streams.window_counts(once, inv).drop("event_date").collect())
+
+
+def test_a_load_stopped_midway_is_completed_by_the_next(spark, scratch, monkeypatch):
+    path, body = f"{scratch}/history", streams.ingest_batch(f"{scratch}/history")
+    body(feed(spark, BATCH_1), 0)
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:  # after rows were settled, before the waiting ones were replaced
+        m.setattr(versions, "publish", stopped)
+        with pytest.raises(RuntimeError):
+            body(feed(spark, BATCH_2), 1)
+    assert read_history(spark, path).count() == 4  # nothing twice
+    body(feed(spark, BATCH_2), 1)
+    assert _rows(read_history(spark, path)) == _rows(history_from_feed(feed(spark, BATCH_1 + BATCH_2)))
+
+
+def test_a_merge_reads_exactly_the_dates_of_its_batch(spark, scratch):
+    rows = history_from_feed(feed(spark, [("A", "VACANT", f"{day} 08:00:00", "b", L1) for day in (
+        "1970-01-01", "1999-05-05", "2024-01-01", "2024-01-02")]))
+    merge_into_history(rows, scratch)
+    batch = history_from_feed(feed(spark, [("B", "VACANT", f"{day} 09:00:00", "b", L1) for day in ("1970-01-01", "2024-01-02")]))
+    pruned = prune_to_dates(read_settled(spark, scratch), event_dates(batch))
+    assert sorted(str(r.event_date) for r in pruned.collect()) == ["1970-01-01", "2024-01-02"]
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [event_date" in plan and " IN (1970-01-01,2024-01-02)" in plan
