@@ -12,7 +12,7 @@ DEFAULT_LOCALITY = "LOS ANGELES, CA"
 _WS = r"(?U)\s"
 
 # A plain, optionally signed decimal number.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def trim_space(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbside.functions.text import decimal_to_double, strip_code_fence
 from curbside.plans.geocode import resolve_addresses
 from curbside.schemas import SPOTS
-from curbside.sources.raw_json import field_text, strict_json
+from curbside.sources.raw_json import allow_repeated_keys, field_text, strict_json
 
 FALLBACK_MESSAGE = "I couldn't find any spots matching that description."
 SPOT_FIELDS = ("id", "lat", "lng", "rate", "address")
@@ -20,6 +20,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     parsed as one JSON object. Invalid replies have ok false and NULL
     message and spots; a missing or empty message gets the fallback text and
     missing spots become an empty list. Spot fields are kept as text."""
+    allow_repeated_keys(replies.sparkSession)
     v = strict_json(strip_code_fence(F.col("reply_text")))
     ok = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     message = F.coalesce(F.nullif(field_text(v, "insightful_response"), F.lit("")),

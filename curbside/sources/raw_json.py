@@ -12,7 +12,7 @@ by their position among the non-blank lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FIELDS = ("spaceid", "occupancystate", "eventtime")
@@ -29,6 +29,12 @@ _NUMBER_OR_STRING = (r'''("[^"]*+")|(?<![\w.+-])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]+
                      r'''(?![\w.+-]|\s*+:)''')
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of equal keys of a JSON object count. Without this setting of the
+    session, Spark takes such objects for invalid."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def strict_json(text: Column) -> Column:
     """``text`` as one JSON value, or NULL if it is anything else. Numbers become
     texts that begin with ``NUMBER``, since a parsed number forgets its own form."""
@@ -38,9 +44,10 @@ def strict_json(text: Column) -> Column:
     for old, new in (("\x01\x02", ""), ("\x01", f'"{NUMBER}'), ("\x02", '"'), ("\x04", '\\"'), ("\x03", "\\\\")):
         marked = F.replace(marked, F.lit(old), F.lit(new))
     # Inside an object, anything after the value breaks the object or adds a key.
-    whole = F.when(~text.rlike("[\x01-\x04]"), F.try_parse_json(F.concat(F.lit('{"value":'), marked, F.lit(',"end":1}'))))
-    keys = F.size(F.map_keys(F.try_variant_get(whole, "$", "map<string,variant>")))
-    return F.when(keys == 2, F.try_variant_get(whole, "$.value", "variant"))
+    whole = F.when(~text.rlike(f"[\x01-\x04{NUMBER}]"), F.try_parse_json(
+        F.concat(F.lit(f'{{"{NUMBER}":'), marked, F.lit(f',"{NUMBER}{NUMBER}":1}}'))))
+    keys = F.map_keys(F.try_variant_get(whole, "$", "map<string,variant>"))
+    return F.when((F.size(keys) == 2) & F.array_contains(keys, NUMBER * 2), F.try_variant_get(whole, f"$['{NUMBER}']", "variant"))
 
 
 def _is_object(v: Column) -> Column:
@@ -56,6 +63,7 @@ def document_elements(docs: DataFrame) -> DataFrame:
     ``invalid`` for a body that is neither a JSON array nor JSON Lines.
     Empty or blank bodies and ``[]`` give no rows.
     """
+    allow_repeated_keys(docs.sparkSession)
     whole = strict_json(F.col("body"))
     as_array = F.when(F.schema_of_variant(whole).startswith("ARRAY"),
                       F.try_variant_get(whole, "$", "array<variant>"))

@@ -33,6 +33,15 @@ def test_second_poller_of_an_hour_keeps_its_rows(spark, scratch):
         ("poller-000", len(BATCH_1)), ("poller-001", len(BATCH_1))]
 
 
+def test_a_landing_stopped_midway_is_completed_by_the_next(spark, scratch):
+    zone = f"{scratch}/raw"
+    half = feed(spark, BATCH_1[:3]).withColumns({"load_id": F.lit("stopped"), "landing_day": F.lit("20240101")})
+    half.write.partitionBy("landing_day").parquet(zone)  # files without an entry in the ledger
+    assert landing.scan_zone(spark, zone).count() == 0
+    landing.land_event_batches(feed(spark, BATCH_1), zone)
+    assert landing.scan_zone(spark, zone).count() == len(BATCH_1)
+
+
 def test_retention_ledger(spark, scratch):
     zone = f"{scratch}/raw"
     landing.land_event_batches(feed(spark, BATCH_1 + BATCH_2), zone)

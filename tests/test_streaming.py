@@ -34,7 +34,7 @@ def test_stream_restart_equals_batch_load(spark, scratch):
 
 def test_replayed_batch_adds_nothing(spark, scratch):
     hist = f"{scratch}/history"
-    body = streams.ingest_batch(hist)
+    body = streams.ingest_batch(hist, scratch)
     batch = feed(spark, BATCH_1 + BATCH_2)
     body(batch, 0)
     body(batch, 0)
@@ -84,7 +84,7 @@ def test_an_hour_in_steps_equals_an_hour_at_once(spark, scratch):
 
 
 def test_a_load_stopped_midway_is_completed_by_the_next(spark, scratch, monkeypatch):
-    path, body = f"{scratch}/history", streams.ingest_batch(f"{scratch}/history")
+    path, body = f"{scratch}/history", streams.ingest_batch(f"{scratch}/history", scratch)
     body(feed(spark, BATCH_1), 0)
 
     def stopped(*_):
