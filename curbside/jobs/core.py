@@ -14,7 +14,9 @@ from curbside.operators.merge import ensure_history, read_history
 from curbside.plans import meter_history, pipeline, search
 from curbside.session import fresh_dir
 from curbside.sources import versions
-from curbside.plans.geocode import fuzzy_geocode as fuzzy_plan, resolve_addresses, unresolved_addresses as unresolved_plan
+from curbside.plans.geocode import (
+    fuzzy_geocode as fuzzy_plan, resolve_addresses, suggest_addresses, unresolved_addresses as unresolved_plan,
+)
 
 # Landmark address used by the single-address proximity jobs.
 DEFAULT_SEARCH_ADDRESS = "1 CIVIC CENTER PLAZA"
@@ -123,6 +125,12 @@ def unresolved_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return unresolved_plan(t.search_requests, t.address_candidates)
 
 
+def address_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Known addresses at most two typing errors from searched ones that weren't found."""
+    t = tables(spark, folder)
+    return suggest_addresses(t.search_requests, t.address_candidates)
+
+
 def current_space_state(spark: SparkSession, folder: str) -> DataFrame:
     return search.current_rows(enriched(spark, folder))
 

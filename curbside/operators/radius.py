@@ -17,13 +17,15 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.geo import EARTH_RADIUS_M, haversine_m, unit_vector
 from curbside.session import ensure_checkpoint_dir
 
 BASE_EDGE_M = 25.0
+#: Radius of the first ring around a search point, and how much wider each next one is.
+FIRST_RING_M, RING_GROWTH = 200.0, 4
 _OFFSETS = [list(o) for o in itertools.product((-1, 0, 1), repeat=3)]
 
 
@@ -54,11 +56,12 @@ def _with_cell(df: DataFrame, lat: str, lng: str, level: Column) -> DataFrame:
 
 def radius_pairs(queries: DataFrame, targets: DataFrame, *, q_lat: str, q_lng: str,
                  t_lat: str, t_lng: str, radius: float | str,
-                 levels: list[int] | None = None) -> DataFrame:
+                 levels: list[int] | None = None, on: tuple[str, ...] = ()) -> DataFrame:
     """All (query, target) pairs within ``radius`` metres, inclusive.
 
     ``radius`` is a number or the name of a per-query column. Both sides keep
-    all their columns (names must not clash) and ``distance_meters`` is added.
+    all their columns (names must not clash, but for those in ``on``, which must be
+    equal) and ``distance_meters`` is added.
     Rows with NULL coordinates or a negative radius pair with nothing.
     When ``radius`` is a column, ``levels`` (the grid levels in use) may be
     passed; otherwise they are read from the query side (a handful of ints).
@@ -85,7 +88,7 @@ def radius_pairs(queries: DataFrame, targets: DataFrame, *, q_lat: str, q_lng: s
          .drop("__o"))
     t = _with_cell(t, t_lat, t_lng, F.col("__lvl"))
     keys = ["__lvl", "__cx", "__cy", "__cz"]
-    joined = q.join(t, keys, "inner").drop(*keys)
+    joined = q.join(t, [*keys, *on], "inner").drop(*keys)
     dist = haversine_m(F.col(q_lat), F.col(q_lng), F.col(t_lat), F.col(t_lng))
     return joined.withColumn("distance_meters", dist).where(F.col("distance_meters") <= rad)
 
@@ -123,3 +126,28 @@ def nearest_target(queries: DataFrame, targets: DataFrame, *, key: list[str], q_
         if pending.isEmpty():
             break
     return found
+
+
+def nearest_rows(queries: DataFrame, targets: DataFrame, *, q_lat: str, q_lng: str, t_lat: str, t_lng: str,
+                 radius: str, k: str, rows: str, on: tuple[str, ...] = ()) -> DataFrame:
+    """Pairs within each query's ``radius`` that hold its nearest ``k`` rows, where a
+    target stands for ``rows`` rows. Columns as in ``radius_pairs``; some pairs beyond
+    the k nearest may be left.
+
+    Searches growing rings. A query is answered by the first ring that holds k rows, or
+    that covers its radius: whatever is nearer than a found row lies in the same ring. So a
+    radius of many kilometres costs no more than the nearest few targets.
+    """
+    ensure_checkpoint_dir(queries.sparkSession)
+    own, pending, found, ring = queries.columns, queries.distinct().checkpoint(), None, FIRST_RING_M
+    while True:
+        last = ring >= math.pi * EARTH_RADIUS_M  # all of the sphere
+        covered = F.lit(last) | (F.col(radius) <= ring)
+        pairs = radius_pairs(pending, targets, q_lat=q_lat, q_lng=q_lng, t_lat=t_lat, t_lng=t_lng, radius=ring, on=on)
+        pairs = pairs.where(F.col("distance_meters") <= F.col(radius)).withColumn("__n", F.sum(rows).over(Window.partitionBy(*own)))
+        done = pairs.where(covered | (F.col("__n") >= F.col(k))).drop("__n").checkpoint()
+        found = done if found is None else found.unionByName(done)
+        pending = pending.where(~covered).join(done.select(*own).distinct(), own, "left_anti").checkpoint()
+        if pending.isEmpty():
+            return found
+        ring *= RING_GROWTH

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.text import DEFAULT_LOCALITY, address_lookup_key, candidate_key, trim_space
+from curbside.operators.text_index import pairs_within_two_edits
 
 
 def best_candidates(candidates: DataFrame) -> DataFrame:
@@ -51,6 +52,16 @@ def unresolved_addresses(requests: DataFrame, candidates: DataFrame,
                  F.min("requested_at").alias("first_requested"), F.max("requested_at").alias("last_requested")))
 
 
+def suggest_addresses(requests: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Known addresses for searched ones that could not be found: ``address_key,
+    suggestion, edits, lat, lng`` for all keys at most two typing errors apart, in the
+    house number too."""
+    searched = resolve_addresses(requests, candidates).where(~F.col("resolved"))
+    known = best_candidates(candidates).withColumnRenamed("address_key", "suggestion")
+    return pairs_within_two_edits(searched, known, "address_key", "suggestion").join(known, "suggestion") \
+        .select("address_key", "suggestion", "edits", "lat", "lng")
+
+
 STREET_OF_KEY = r"(?U),\s*LOS ANGELES,\s*CA$"
 HOUSE_NUMBER = r"^([0-9]+)\b"
 
@@ -79,19 +90,19 @@ def fuzzy_geocode(addresses: DataFrame, candidates: DataFrame, address_col: str
 
     Exact key matches come first (``method = 'exact'``, score 1). Others are
     compared only with gazetteer entries sharing their house number (without
-    one, their longest word) -- a blocking join, never all pairs -- by edit
-    distance relative to the longer text, a candidate that contains the text, or
+    one, their longest word), or at most two typing errors away, also in the
+    number -- joins on keys, never all pairs -- by edit distance relative to the longer text, a candidate that contains the text, or
     with a house number begins with it, counting as 0.9. The
     best entry at or above ``min_score`` wins (ties to the smallest key);
     ``method = 'fuzzy'``.
     """
     exact = resolve_addresses(addresses, candidates, address_col)
-    best = best_candidates(candidates).withColumn("street", _street_text(F.col("address_key"))) \
-        .withColumn("block", F.explode(_block_keys(F.col("street"))))
+    known = best_candidates(candidates).select(F.col("address_key").alias("cand_key"), _street_text(F.col("address_key")).alias("street"), "lat", "lng")
     todo = exact.where(~F.col("resolved") & (trim_space(F.col("address")) != "")).select(
-        "address", _street_text(F.col("address")).alias("q"))
-    todo = todo.withColumn("block", _block_key(F.col("q")))
-    pairs = todo.join(best.select(F.col("address_key").alias("cand_key"), "street", "block", "lat", "lng"), "block")
+        "address", _street_text(F.col("address")).alias("q")).withColumn("block", _block_key(F.col("q")))
+    blocked = todo.join(known.withColumn("block", F.explode(_block_keys(F.col("street")))), "block")
+    mistyped = pairs_within_two_edits(todo, known, "q", "street").drop("edits")
+    pairs = blocked.unionByName(todo.join(mistyped, "q").join(known, "street"))
     longest = F.greatest(F.length("q"), F.length("street"))
     score = F.lit(1.0) - F.levenshtein(F.col("q"), F.col("street")) / longest
     within = F.when(F.col("block").startswith("#"), F.col("street").startswith(F.col("q"))) \

@@ -140,6 +140,16 @@ SELECT a.address, a.address_key,
 FROM addr a LEFT JOIN best b ON a.address_key = b.address_key
 """
 
+ADDRESS_SUGGESTIONS_SQL = f"""
+WITH geocoded AS ({GEOCODED_ADDRESSES_SQL}),
+known AS (
+  SELECT upper(regexp_replace(trim(address_key, ' ' || chr(9) || chr(10) || chr(13)), '\\s+', ' ', 'g')) AS suggestion, match_rank, lat, lng
+  FROM address_candidates WHERE lat IS NOT NULL AND lng IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY suggestion ORDER BY match_rank, lat, lng) = 1)
+SELECT address_key, suggestion, levenshtein(address_key, suggestion)::INT AS edits, known.lat, known.lng
+FROM (SELECT DISTINCT address_key FROM geocoded WHERE NOT resolved) JOIN known ON levenshtein(address_key, suggestion) <= 2
+"""
+
 NEAREST_VACANT_TO_LANDMARK_SQL = _with(r"""
 , point AS (
   SELECT lat AS plat, lng AS plng FROM (
@@ -602,6 +612,7 @@ REFERENCE_SQL = {
     "batch_manifest": BATCH_MANIFEST_SQL,
     "late_event_report": LATE_EVENT_REPORT_SQL,
     "geocode_addresses": GEOCODED_ADDRESSES_SQL,
+    "address_suggestions": ADDRESS_SUGGESTIONS_SQL,
     "spots_near_address": NEAREST_VACANT_TO_LANDMARK_SQL,
     "feed_gaps": FEED_GAPS_SQL,
     "state_sessions": STATE_SPELLS_SQL,
