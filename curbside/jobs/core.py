@@ -11,9 +11,10 @@ from curbside.functions.time import utc_instant
 from curbside.jobs.common import enriched, history, inventory, new_warehouse, tables, warehouse
 from curbside.operators.latest import latest_per_key
 from curbside.operators.merge import ensure_history, read_history
-from curbside.plans import meter_history, pipeline, search
+from curbside.plans import meter_history, pipeline, search, sql_names
 from curbside.session import fresh_dir
 from curbside.sources import versions
+from curbside.sources.tables import table_path
 from curbside.plans.geocode import (
     fuzzy_geocode as fuzzy_plan, resolve_addresses, suggest_addresses, unresolved_addresses as unresolved_plan,
 )
@@ -115,6 +116,14 @@ def spots_near_address_current(spark: SparkSession, folder: str) -> DataFrame:
                                      DEFAULT_SEARCH_ADDRESS, current_only=True)
 
 
+def sql_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the tables and searches in SQL, and call each search once."""
+    sql_names.show_tables(spark, warehouse(spark, folder), table_path(folder, "address_candidates"))
+    sql_names.create_searches(spark)
+    return sql_names.ranked_calls(spark, {"search_spots": "'al', 'VACANT', 5", "list_streets": "",
+                                          "spots_near_address": "'1 Civic Center Plaza'"})
+
+
 def geocode_addresses(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return resolve_addresses(t.search_requests, t.address_candidates)
