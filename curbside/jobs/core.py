@@ -69,11 +69,17 @@ def refresh_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    """Load, then keep the live enriched table current incrementally."""
-    t = tables(spark, folder)
+    """Load the feed in two parts and bring the live enriched table up to date after
+    each: the first run builds it, the second adds to it."""
+    t, landed = tables(spark, folder), F.col("landed_at")
     wh = new_warehouse(spark, "incremental_enrich")
-    pipeline.load_occupancy(t.feed_events, wh)
-    return pipeline.incremental_enrich(spark, t.meter_inventory, wh)
+    ensure_history(spark, wh.occupancy)
+    first, last = t.feed_events.agg(F.min(landed), F.max(landed)).first()
+    half = F.lit(first + (last - first) / 2 if first else None)
+    for part in (landed < half, F.coalesce(landed >= half, F.lit(True))):
+        pipeline.load_occupancy(t.feed_events.where(part), wh)
+        live = pipeline.incremental_enrich(spark, t.meter_inventory, wh)
+    return live
 
 
 def read_published_version(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +91,8 @@ def read_published_version(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline.validate_enrichment(enriched(spark, folder))
+    """Coverage of the enriched table, as counted while the refresh wrote it."""
+    return pipeline.published_coverage(spark, warehouse(spark, folder))
 
 
 def profile_table(spark: SparkSession, folder: str) -> DataFrame:

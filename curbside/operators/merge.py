@@ -149,6 +149,13 @@ def merge_into_history(batch: DataFrame, path: str, schema: StructType = OCCUPAN
         batch.unpersist()
 
 
+def read_waiting(spark: SparkSession, path: str, schema: StructType = OCCUPANCY) -> DataFrame:
+    """The rows of the landing hour that is still open."""
+    if versions.latest_version(spark, waiting_table(path)) is None:
+        return spark.createDataFrame([], schema)
+    return versions.read_version(spark, waiting_table(path), schema=schema)
+
+
 def store_rows(settled: DataFrame, waiting: DataFrame, path: str, schema: StructType = OCCUPANCY,
                follow: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
     """Insert settled rows into the table at ``path`` and replace those that wait.

@@ -15,17 +15,23 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from curbside.operators.clean import build_inventory, clean_events
 from curbside.operators.enrich import enrich_occupancy
-from curbside.operators.merge import compact_history, fold_events, read_history
+from curbside.operators.layout import ROW_GROUPS, along_curve
+from curbside.operators.merge import compact_history, fold_events, read_history, read_settled, read_waiting, store_rows
 from curbside.schemas import ENRICHED, INVENTORY
 from curbside.sources import storage, versions
 
 
+def coverage() -> dict[str, Column]:
+    """Counts of the enriched table: its rows, and those whose meter has a location."""
+    return {"total": F.count(F.lit(1)), "joined": F.count("latitude")}
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Paths of the persisted tables below one root folder."""
@@ -71,12 +77,12 @@ def load_occupancy(feed: DataFrame, wh: Warehouse) -> bool:
 
 def build_enriched(spark: SparkSession, raw_inventory: DataFrame, wh: Warehouse) -> DataFrame:
     """Rebuild the inventory and enriched tables from the raw snapshot and the
-    stored history; both are published as new versions. Returns the enriched
-    table read back."""
+    stored history; both are published as new versions, the enriched table laid
+    out for searches by point. Returns the enriched table read back."""
     versions.publish(build_inventory(raw_inventory), wh.inventory)
     inventory = versions.read_version(spark, wh.inventory, schema=INVENTORY)
     history = read_history(spark, wh.occupancy)
-    versions.publish(enrich_occupancy(history, inventory), wh.enriched)
+    versions.publish(along_curve(enrich_occupancy(history, inventory), inventory), wh.enriched, options=ROW_GROUPS, counts=coverage())
     return read_enriched(spark, wh)
 
 
@@ -128,10 +134,17 @@ def refresh(spark: SparkSession, feed: DataFrame, raw_inventory: DataFrame, wh:
 def validate_enrichment(enriched: DataFrame) -> DataFrame:
     """One row: ``total`` rows, ``joined`` rows with a latitude, ``ok`` when
     at least one row joined. One aggregate pass over the table."""
-    return enriched.agg(F.count(F.lit(1)).alias("total"), F.count("latitude").alias("joined")) \
+    return enriched.agg(*[c.alias(name) for name, c in coverage().items()]) \
         .select("total", "joined", (F.col("joined") > 0).alias("ok"))
 
 
+def published_coverage(spark: SparkSession, wh: Warehouse, version: int | None = None) -> DataFrame:
+    """The row of ``validate_enrichment`` for a published version, as counted while it
+    was written: the table isn't read again. Raises if there is no such version."""
+    found = versions.read_counts(spark, wh.enriched, version)
+    return spark.createDataFrame([(found["total"], found["joined"], found["joined"] > 0)], "total long, joined long, ok boolean")
+
+
 def describe_columns(df: DataFrame) -> DataFrame:
     """Column list of a table: ``position`` (1-based), ``column_name``,
     ``data_type`` (lower-case SQL type name)."""
@@ -161,34 +174,39 @@ def inventory_fingerprint(inventory: DataFrame) -> DataFrame:
                          F.sum(F.pmod(h, F.lit(1000003))).alias("m"))
 
 
+def _read_until(spark: SparkSession, live: str) -> int | None:
+    """Modification time of the newest history file that the live table has taken in."""
+    return max((int(name) for name in storage.list_dirs(spark, f"{live}_read")), default=None)
+
+
+def unread_history(spark: SparkSession, wh: Warehouse, live: str) -> DataFrame:
+    """Settled history rows in files written since the live table was last updated."""
+    rows, since = read_settled(spark, wh.occupancy), _read_until(spark, live)
+    written = F.unix_millis("_metadata.file_modification_time")
+    rows = rows.select("*", written.alias("written"))
+    # Files of the same moment are read again; the merge takes no row twice.
+    return rows if since is None else rows.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(since)))
+
+
 def incremental_enrich(spark: SparkSession, raw_inventory: DataFrame, wh: Warehouse) -> DataFrame:
     """Keep a live enriched table current after each history load.
 
-    Appends the enriched form of history rows not yet enriched; when the
-    deduplicated inventory differs from the one the live table was built
-    with, starts a new generation rebuilt in full instead. Re-running without
-    new history rows adds nothing. The live table is separate from the
+    Reads only history files written since the last run and inserts the enriched form
+    of their rows; when the deduplicated inventory differs from the one the live table
+    was built with, a new table is begun from the whole history instead. Re-running
+    without new history rows adds nothing. The live table is separate from the
     published ``enriched`` versions, which never change once committed.
     """
     inventory = build_inventory(raw_inventory)
-    fp_now = inventory_fingerprint(inventory).first()
-    current = versions.latest_version(spark, wh.enriched_live)
     used = versions.latest_version(spark, wh.enriched_live_inventory)
-    unchanged = False
-    if current is not None and used is not None:
-        previous = versions.read_version(spark, wh.enriched_live_inventory, used, schema=INVENTORY)
-        unchanged = inventory_fingerprint(previous).first() == fp_now
-    history = read_history(spark, wh.occupancy)
-    if not unchanged:
-        versions.publish(inventory, wh.enriched_live_inventory)
-        stored_inv = versions.read_version(spark, wh.enriched_live_inventory, schema=INVENTORY)
-        versions.publish(enrich_occupancy(history, stored_inv), wh.enriched_live)
-        return versions.read_version(spark, wh.enriched_live, schema=ENRICHED)
-    stored_inv = versions.read_version(spark, wh.enriched_live_inventory, used, schema=INVENTORY)
-    enriched = versions.read_version(spark, wh.enriched_live, current, schema=ENRICHED)
-    h, e = history.alias("h"), enriched.select("spaceid", "event_timestamp").alias("e")
-    cond = (F.col("h.spaceid").eqNullSafe(F.col("e.spaceid"))
-            & F.col("h.event_timestamp").eqNullSafe(F.col("e.event_timestamp")))
-    delta = h.join(e, cond, "left_anti").select("h.*")
-    versions.append_to_version(enrich_occupancy(delta, stored_inv), wh.enriched_live, current)
-    return versions.read_version(spark, wh.enriched_live, current, schema=ENRICHED)
+    if used is None or inventory_fingerprint(versions.read_version(
+            spark, wh.enriched_live_inventory, used, schema=INVENTORY)).first() != inventory_fingerprint(inventory).first():
+        used = versions.publish(inventory, wh.enriched_live_inventory)
+    inventory = versions.read_version(spark, wh.enriched_live_inventory, used, schema=INVENTORY)
+    live = f"{wh.enriched_live}/{used:06d}"
+    rows = unread_history(spark, wh, live)
+    newest = rows.agg(F.max("written")).first()[0]
+    store_rows(enrich_occupancy(rows, inventory), enrich_occupancy(read_waiting(spark, wh.occupancy), inventory), live, ENRICHED)
+    if newest is not None and newest != _read_until(spark, live):
+        storage.write_marker(spark, f"{live}_read/{newest}/done")
+    return read_history(spark, live, schema=ENRICHED)

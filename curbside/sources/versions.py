@@ -9,7 +9,9 @@ committed version, or a pinned one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from curbside.sources import storage
@@ -37,29 +39,34 @@ def _all_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(set(out) | set(committed_versions(spark, table)))
 
 
-def publish(df: DataFrame, table: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> int:
+def publish(df: DataFrame, table: str, partition_by: list[str] | None = None, fmt: str = "parquet",
+            options: dict[str, str] | None = None, counts: dict[str, Column] | None = None) -> int:
     """Write ``df`` as the next version of ``table`` and make it visible.
 
-    Single writer per table (callers hold the run lock). Returns the version.
+    ``counts``: aggregates of the rows, taken while they are written and kept with the
+    version (see ``read_counts``). Single writer per table (callers hold the run lock).
+    Returns the version.
     """
     spark = df.sparkSession
     existing = _all_versions(spark, table)
     version = (existing[-1] if existing else 0) + 1
-    writer = df.write.mode("errorifexists")
+    seen = Observation() if counts else None
+    if seen:
+        df = df.observe(seen, *[c.alias(name) for name, c in counts.items()])
+    writer = df.write.mode("errorifexists").options(**options or {})
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(_vdir(table, version))
-    storage.write_marker(spark, f"{table}/{COMMITTED}/{version:06d}")
+    storage.write_marker(spark, f"{table}/{COMMITTED}/{version:06d}", json.dumps(seen.get) if seen else "")
     return version
 
 
-def append_to_version(df: DataFrame, table: str, version: int,
-                      partition_by: list[str] | None = None) -> None:
-    """Append rows to an existing version (used by incremental maintenance)."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(_vdir(table, version))
+def read_counts(spark: SparkSession, table: str, version: int | None = None) -> dict:
+    """The counts kept with a committed version (the newest by default)."""
+    version = latest_version(spark, table) if version is None else version
+    if version is None:
+        raise FileNotFoundError(f"no committed version of table {table}")
+    return json.loads(spark.read.text(f"{table}/{COMMITTED}/{version:06d}", wholetext=True).first()[0])
 
 
 def latest_version(spark: SparkSession, table: str) -> int | None:
