@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from curbside.functions.time import utc_instant
 from curbside.jobs.common import enriched, history, inventory, new_warehouse, tables, warehouse
 from curbside.operators.latest import latest_per_key
 from curbside.operators.merge import ensure_history, read_history
-from curbside.plans import meter_history, pipeline, search, sql_names
+from curbside.plans import date_profiles, meter_history, pipeline, search, sql_names
+from curbside.plans.pipeline import Warehouse
 from curbside.session import fresh_dir
 from curbside.sources import versions
 from curbside.sources.tables import table_path
@@ -68,18 +70,29 @@ def refresh_tables(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.refresh(spark, t.feed_events, t.meter_inventory, wh)
 
 
-def incremental_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the feed in two parts and bring the live enriched table up to date after
-    each: the first run builds it, the second adds to it."""
+def _loads_in_two_parts(spark: SparkSession, folder: str, label: str) -> Iterator[tuple[Warehouse, DataFrame]]:
+    """Load the feed in two parts, and after each bring the live enriched table up to
+    date: the first run builds it, the second adds to it."""
     t, landed = tables(spark, folder), F.col("landed_at")
-    wh = new_warehouse(spark, "incremental_enrich")
+    wh = new_warehouse(spark, label)
     ensure_history(spark, wh.occupancy)
     first, last = t.feed_events.agg(F.min(landed), F.max(landed)).first()
     half = F.lit(first + (last - first) / 2 if first else None)
     for part in (landed < half, F.coalesce(landed >= half, F.lit(True))):
         pipeline.load_occupancy(t.feed_events.where(part), wh)
-        live = pipeline.incremental_enrich(spark, t.meter_inventory, wh)
-    return live
+        yield wh, pipeline.incremental_enrich(spark, t.meter_inventory, wh)
+
+
+def incremental_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """The live enriched table after two loads."""
+    return [live for _, live in _loads_in_two_parts(spark, folder, "incremental_enrich")][-1]
+
+
+def profile_date_span(spark: SparkSession, folder: str, first_day: str = "2026-03-08", last_day: str = "2026-03-21") -> DataFrame:
+    """Profile a span of dates from the summaries that each load renews."""
+    for wh, _ in _loads_in_two_parts(spark, folder, "profile_date_span"):
+        date_profiles.renew(spark, pipeline.live_table(spark, wh), wh.date_profiles)
+    return date_profiles.profile_span(spark, wh.date_profiles, first_day, last_day)
 
 
 def read_published_version(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,10 @@ class Warehouse:
     def enriched_live_inventory(self) -> str:
         return f"{self.root}/enriched_live_inventory"
 
+    @property
+    def date_profiles(self) -> str:
+        return f"{self.root}/date_profiles"
+
     @property
     def lock(self) -> str:
         return f"{self.root}/_lock"
@@ -174,6 +178,11 @@ def inventory_fingerprint(inventory: DataFrame) -> DataFrame:
                          F.sum(F.pmod(h, F.lit(1000003))).alias("m"))
 
 
+def live_table(spark: SparkSession, wh: Warehouse) -> str:
+    """The path of the live enriched table, which changes with the inventory."""
+    return f"{wh.enriched_live}/{versions.latest_version(spark, wh.enriched_live_inventory):06d}"
+
+
 def _read_until(spark: SparkSession, live: str) -> int | None:
     """Modification time of the newest history file that the live table has taken in."""
     return max((int(name) for name in storage.list_dirs(spark, f"{live}_read")), default=None)
@@ -203,7 +212,7 @@ def incremental_enrich(spark: SparkSession, raw_inventory: DataFrame, wh: Wareho
             spark, wh.enriched_live_inventory, used, schema=INVENTORY)).first() != inventory_fingerprint(inventory).first():
         used = versions.publish(inventory, wh.enriched_live_inventory)
     inventory = versions.read_version(spark, wh.enriched_live_inventory, used, schema=INVENTORY)
-    live = f"{wh.enriched_live}/{used:06d}"
+    live = live_table(spark, wh)
     rows = unread_history(spark, wh, live)
     newest = rows.agg(F.max("written")).first()[0]
     store_rows(enrich_occupancy(rows, inventory), enrich_occupancy(read_waiting(spark, wh.occupancy), inventory), live, ENRICHED)
