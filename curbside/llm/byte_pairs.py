@@ -27,7 +27,7 @@ SPLIT = regex.compile(
 GAP = regex.compile(r"\p{White_Space} ")
 #: Bytes up to which a word is merged by scanning.
 SHORT = 64
-#: Stretches of text between blanks that a task remembers.
+#: Stretches of text between blanks that a task remembers, each of ``SHORT`` letters at most.
 REMEMBERED = 400_000
 NONE = 1 << 40
 
@@ -59,7 +59,7 @@ class Vocabulary:
         self.results = np.array(self.merged)
         self.letters = np.array(self.single)
         self.letter_ranks = self._rank(self.letters[:, None], self.letters)
-        self.known = {t: np.int32(i).tobytes() for t, i in self.special.items()}
+        self.known, self.long = {t: np.int32(i).tobytes() for t, i in self.special.items()}, []
         self.at_special = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -125,6 +125,7 @@ class Vocabulary:
         mixed = [t for t in texts if not t.removeprefix(" ").isalpha()]
         words = list(map(SPLIT.findall, mixed))
         unseen = list(set(texts).difference(mixed).union(*words).difference(self.known))
+        self.long += [t for part in (unseen, mixed) for t in part if len(t) > SHORT]
         self.known.update(zip(unseen, self.merge([w.encode() for w in unseen]), strict=True))
         self.known.update((t, b"".join([self.known[w] for w in found])) for t, found in zip(mixed, words, strict=True) if len(found) != 1)
 
@@ -149,7 +150,12 @@ class Vocabulary:
             self.known = {t: np.int32(i).tobytes() for t, i in self.special.items()}
         if new := set().union(*cut).difference(self.known):
             self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+        out = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+        for stretch in self.long:  # texts without blanks would fill the memory
+            if stretch not in self.special:
+                self.known.pop(stretch, None)
+        self.long.clear()
+        return out
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")

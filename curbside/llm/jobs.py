@@ -7,6 +7,7 @@ full result.
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +38,9 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with personal data replaced by format-preserving pseudonyms.
-    Set ``spark.curbside.pseudonymKey`` to a secret of your own."""
-    key = spark.conf.get("spark.curbside.pseudonymKey", "curbside")
+    Set ``spark.curbside.pseudonymKey`` to a secret of your own to get the same
+    pseudonyms again; without it, each run draws a key that nobody knows."""
+    key = spark.conf.get("spark.curbside.pseudonymKey", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymise(_documents(spark, folder).select("doc_id", "text"), key)
 
 

@@ -26,8 +26,8 @@ from curbside.llm.byte_pairs import byte_letters
 
 #: Tokens that a task packs together.
 BUFFER = 16_000_000
-#: Stretches of text between blanks that a task remembers.
-REMEMBERED = 500_000
+#: Stretches of text between blanks that a task remembers, and how long they may be.
+REMEMBERED, SHORT = 500_000, 64
 #: Letters before this one have one form, and one small letter each.
 PLAIN = "\u0130"
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -58,14 +58,19 @@ class Encoder(dict):
 
     def __missing__(self, text: str) -> bytes:
         if (text.isascii() or max(text) < PLAIN) and "<|" not in text:
-            words = WORDS.findall(text.lower())
-            for w in words:
-                if w not in self.words:
-                    self.words[w] = self._word(w)
-            ids = b"".join([self.words[w] for w in words])
+            parts = []
+            for w in WORDS.findall(text.lower()):
+                own = self.words.get(w)
+                if own is None:
+                    own = self._word(w)
+                    if len(w) <= SHORT:
+                        self.words[w] = own
+                parts.append(own)
+            ids = b"".join(parts)
         else:
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        self[text] = ids
+        if len(text) <= SHORT:  # texts without blanks would fill the memory
+            self[text] = ids
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:

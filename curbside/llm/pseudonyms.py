@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data.
 
-Card numbers, phone numbers, network addresses, dates and mail addresses are
-found by pattern and validated. Each valid value is then permuted within the
+Card, account, phone and social security numbers, network addresses, dates and mail
+addresses are found by pattern and validated. Each valid value is then permuted within the
 set of values of its own format by a keyed Feistel network: a card number
 becomes another card number of the same length with a right check digit, a date
 another date, written with the same separators. The permutation depends on the
@@ -29,13 +29,20 @@ ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d/-]|\.\d)"
 #: Numbers of other countries, with a + and up to 15 digits.
 ABROAD = r"(?<![\w+])\+[1-9](?:[ .()/-]{0,3}\d){7,14}(?!\d)"
-OTHERS = "|".join((MAIL, ADDRESS, DATE, PHONE, ABROAD))
+#: United States social security numbers.
+SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+#: International bank account numbers, unbroken or in groups of four.
+ACCOUNT = r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])"
+#: Network addresses of eight groups; a double colon stands for groups of zeros.
+ADDRESS6 = (r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+            r"|(?=[A-Fa-f:]*\d)(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])")
+OTHERS = "|".join((MAIL, ADDRESS6, ADDRESS, DATE, SOCIAL, PHONE, ABROAD))
 #: Neighbouring numbers of 13 digits or more in all. Cards among them are unbroken or
 #: grouped as usual, or else grouped in any way.
 NUMBERS = rf"(?<![\d.-])(?=\d(?:[ -]?\d){{12}})\d(?:\d|[ -](?!{OTHERS})\d)*+-?+"
 USUAL_CARD = r"(?<![\d.-])(?=(\d{13,19}(?![\d-])|\d{4}(?:[ -]\d{4}){3}(?![\d-])|\d{4}[ -]\d{6}[ -]\d{4,5}(?![\d-])))"
 CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
-ANY = f"{OTHERS}|{NUMBERS}"
+ANY = f"{ACCOUNT}|{OTHERS}|{NUMBERS}"
 #: Country codes of one and two digits; all others have three.
 COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
@@ -67,13 +74,16 @@ def permute_number(n: Column, left: Column | int, right: Column | int, key: str,
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn, lambda s: s["l"] * right + s["r"])
 
 
-def permute_letters(value: Column, key: str, tweak: str) -> Column:
+def permute_letters(value: Column, key: str, tweak: str, hexadecimal: bool = False) -> Column:
     """A keyed permutation of the texts of one shape: digits stay digits, small
-    and capital letters stay such, everything else stays as it is."""
+    and capital letters stay such, everything else stays as it is. ``hexadecimal``:
+    small hexadecimal digits stay such, instead."""
     def shifted(part, stream):
         def one(c, i):
             by = F.conv(F.substr(stream, (i % 30) * 2 + 1, F.lit(4)), 16, 10).cast("int")
             code = F.ascii(c)
+            if hexadecimal:
+                return F.when(c.rlike("[0-9a-f]"), F.lower(F.conv(((F.conv(c, 16, 10).cast("int") + by) % 16).cast("string"), 10, 16))).otherwise(c)
             return (F.when(c.rlike("[0-9]"), F.char((code - 48 + by) % 10 + 48))
                     .when(c.rlike("[a-z]"), F.char((code - 97 + by) % 26 + 97))
                     .when(c.rlike("[A-Z]"), F.char((code - 65 + by) % 26 + 65)).otherwise(c))
@@ -169,6 +179,31 @@ def _mail(m: Column, key: str) -> Column:
     return F.concat(permute_letters(F.substring_index(m, "@", 1), key, "mail"), F.lit("@"), F.substring_index(m, "@", -1))
 
 
+def _social(m: Column, key: str) -> Column:
+    """NULL for numbers that are never given out: the first part runs from 001 to 899
+    without 666, the others from 1."""
+    area, group, serial = (F.substr(m, F.lit(a), F.lit(n)).cast("long") for a, n in ((1, 3), (5, 2), (8, 4)))
+    number = (area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1
+    new = permute_number(number * 9999 + serial - 1, 898 * 99, 9999, key, "social")
+    first = _div(new, 9999 * 99) + 1
+    text = F.format_string("%03d-%02d-%04d", first + F.when(first > 665, 1).otherwise(0), _div(new, 9999) % 99 + 1, new % 9999 + 1)
+    return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), text)
+
+
+def _account(m: Column, key: str) -> Column:
+    """NULL if the check digits are wrong. The country stays, the rest is permuted."""
+    def rest(own, check):
+        """What the number leaves when divided by 97."""
+        digits = F.transform(F.filter(F.split(F.concat(own, F.substr(m, F.lit(1), F.lit(2)), check), ""), lambda c: c != ""),
+                             lambda c: F.conv(c, 36, 10).cast("int"))
+        return F.aggregate(digits, F.lit(0), lambda a, d: (a * F.when(d > 9, 100).otherwise(10) + d) % 97)
+
+    own = F.replace(F.substr(m, F.lit(5)), F.lit(" "))
+    new = permute_letters(F.substr(m, F.lit(5)), key, "account")
+    check = F.call_function("lpad", (98 - rest(F.replace(new, F.lit(" ")), F.lit("00"))).cast("string"), F.lit(2), F.lit("0"))
+    return F.when(rest(own, F.substr(m, F.lit(3), F.lit(2))) == 1, F.concat(F.substr(m, F.lit(1), F.lit(2)), check, new))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """``text, n``: one candidate with its values replaced, and how many were valid in their format."""
     digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
@@ -176,8 +211,12 @@ def pseudonym(value: Column, key: str) -> Column:
            .when(value.rlike(f"^(?:{ADDRESS})$"),
                  F.when(F.forall(_octets(value), lambda x: x < 256), _address(value, key)))
            .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
+           .when(value.rlike(f"^(?:{SOCIAL})$"), _social(value, key))
+           .when(value.contains(":"), permute_letters(F.lower(value), key, "address6", hexadecimal=True))
+           .when(value.rlike("^[A-Z]"), _account(value, key))
            .otherwise(_phone(value, key)))
-    several = ~value.contains("@") & ~value.startswith("+") & (digits > 12)
+    several = (~value.rlike("[@:]") & ~value.startswith("+") & (digits > 12)
+               & F.when(value.rlike("^[A-Z]"), _account(value, key).isNull()).otherwise(True))
     return F.when(several, _cards(value, key)).otherwise(F.transform(F.array(one), lambda new: F.struct(
         F.coalesce(new, value).alias("text"), F.when(new.isNull(), 0).otherwise(1).alias("n")))[0])
 

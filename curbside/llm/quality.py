@@ -31,8 +31,7 @@ WINDOW = 3
 def with_statistics(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id_col, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``.
 
-    For the last, each window of three words becomes one long: hash bits above,
-    its start below, with just as many low bits as the number of words needs.
+    For the last, each window of three words becomes its hash and its start.
     Sorting brings equal windows together, in O(n log n) for any text.
     """
     text = body(text_col)
@@ -44,22 +43,16 @@ def with_statistics(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     windows = lines.select(
         "id", "word_chars", "n_symbols", F.size("words").cast("long").alias("n_words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.expr(f"""CASE WHEN size(words) > {WINDOW} THEN transform(
-            array(named_struct('w', words, 'b', length(bin(size(words))))),
-            s -> array_sort(transform(sequence(0, size(s.w) - {WINDOW}),
-                i -> shiftleft(xxhash64(get(s.w, i), get(s.w, i + 1), get(s.w, i + 2)), s.b) | bigint(i))))[0]
-            END""").alias("packed"))
+        F.expr(f"""CASE WHEN size(words) > {WINDOW} THEN array_sort(transform(sequence(0, size(words) - {WINDOW}),
+            i -> struct(xxhash64(get(words, i), get(words, i + 1), get(words, i + 2)) AS h, i))) END""").alias("sorted"))
     # Equal windows are neighbours now; of those, the starts in order give the words they cover.
     return windows.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",
         F.expr(f"""coalesce(aggregate(
-            array_sort(transform(array(named_struct('p', packed, 'b', length(bin(n_words)))), s -> transform(
-                filter(s.p, (x, k) ->
-                    coalesce(shiftright(x, s.b) = shiftright(get(s.p, k - 1), s.b), false)
-                    OR coalesce(shiftright(x, s.b) = shiftright(get(s.p, k + 1), s.b), false)),
-                x -> x & (shiftleft(1L, s.b) - 1)))[0]),
-            named_struct('last', bigint(-{WINDOW}), 'n', 0L),
-            (a, p) -> named_struct('last', p, 'n', a.n + least({WINDOW}L, p - a.last)),
+            array_sort(transform(array(sorted), s -> transform(
+                filter(s, (x, k) -> coalesce(x.h = get(s, k - 1).h, false) OR coalesce(x.h = get(s, k + 1).h, false)), x -> x.i))[0]),
+            named_struct('last', -{WINDOW}, 'n', 0L),
+            (a, p) -> named_struct('last', p, 'n', a.n + least({WINDOW}, p - a.last)),
             a -> a.n), 0L)""").alias("n_repeat_words"))
 
 

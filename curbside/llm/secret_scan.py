@@ -49,7 +49,12 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]+", r"[0-9a-f]{32,}", "[0-9a-f]{32}"),
     Rule("private_key", _KEY, _KEY, _KEY_LINE, _KEY_LINE),
-    Rule("hub_token", r"gh[opsu]_[A-Za-z0-9]+", r"gh[opsu]_[A-Za-z0-9]{20,}"),
+    Rule("hub_token", r"(gh[oprsu]|github_pat)_[A-Za-z0-9_]+", r"(gh[oprsu]|github_pat)_[A-Za-z0-9_]{20,}"),
+    Rule("chat_token", r"xox[abeprs]-[A-Za-z0-9-]+", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
+    Rule("cloud_key", r"AIza[A-Za-z0-9_-]+", r"AIza[A-Za-z0-9_-]{30,}"),
+    Rule("pay_key", r"[rs]k_(live|test)_[A-Za-z0-9]+", r"[rs]k_(live|test)_[A-Za-z0-9]{16,}"),
+    # A signed web token: header, claims and signature in base64; the first two begin with {".
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*"),
 )
 
 
@@ -74,8 +79,11 @@ class Scanner:
                     at = match.longest(data, start)
                     if keep.longest(data[start:at], 0) == at - start:
                         found.append((start, k, at))
-        chars = (lambda i: i) if len(data) == len(text) else lambda i: len(data[:i].decode("utf-8", "surrogatepass"))
-        return [(self.rules[k].kind, chars(a), chars(b)) for a, k, b in sorted(found)]
+        chars, last = {0: 0}, 0  # of each place, counted once from one to the next
+        for at in sorted({i for a, _, b in found for i in (a, b)}):
+            chars[at] = chars[last] + len(data[last:at].decode("utf-8", "surrogatepass"))
+            last = at
+        return [(self.rules[k].kind, chars[a], chars[b]) for a, k, b in sorted(found)]
 
 
 @lru_cache(4)

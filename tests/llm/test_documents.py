@@ -142,6 +142,14 @@ def test_quality_statistics_and_verdicts(docs, rows, spark):
     assert {r.doc_id for r in quality.drop_poor(mixed).collect()} == set(range(60))
 
 
+def test_repeated_words_of_very_long_texts_and_symbols(spark):
+    df = spark.createDataFrame([(1, 1_500_000, "a b c # <x> a b c $"), (2, 0, "*|& %")], "doc_id long, n long, more string")
+    df = df.select("doc_id", F.when(F.col("n") > 0, F.concat_ws(" ", F.array_join(F.sequence(F.lit(0).cast("long"), "n").cast("array<string>"), " "), "more"))
+                   .otherwise(F.col("more")).alias("text"))
+    got = {r.doc_id: (r.n_words, r.n_repeat_words, r.n_symbols) for r in quality.with_statistics(df, "doc_id", "text").collect()}
+    assert got == {1: (1_500_010, 6, 4), 2: (2, 0, 4)}
+
+
 def test_secrets(spark):
     # Made-up credentials and fragments of such.
     parts = ["password", "passwd", "SECRET", "token", "api_key", "APIKey", "=", ":", " ", "'", '"', "abcdefgh", "é", "AKIA",
@@ -162,6 +170,17 @@ def test_secrets(spark):
     assert masked[501] is None and all(bool(got[i]) <= ("[secret]" in masked[i]) for i in range(500))
 
 
+def test_tokens_of_common_services(spark):
+    # Made-up tokens in the form of real ones, put together here so that they aren't taken for such.
+    body = "Ab3dEf6hIj9kLm2n" * 3
+    tokens = {"hub_token": "github_pat" + f"_{body}", "chat_token": "xox" + f"b-1234567890-{body}", "cloud_key": "AI" + f"za{body[:35]}",
+              "pay_key": "sk" + f"_live_{body}", "web_token": "eyJ" + f"hbGciOi.eyJ{body}.{body}"}
+    df = spark.createDataFrame([(k, f"é use {t}, please") for k, t in tokens.items()], "kind string, text string")
+    for r in df.select("*", secret_scan.secret_spans(F.col("text")).alias("s")).collect():
+        assert [tuple(s) for s in r.s] == [(r.kind, 6, 6 + len(tokens[r.kind]))]
+    assert {r.text for r in secret_scan.redact(df).collect()} == {"é use [secret], please"}
+
+
 def test_private_keys_go_as_a_whole(spark):
     # Made-up lines in the form of keys.
     begin, end, line = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "Ab3/" * 16
@@ -225,6 +244,25 @@ def test_pseudonyms_of_cards_and_phones_beside_other_numbers(spark):
         assert re.sub(r"\d", "0", got[i].text) == re.sub(r"\d", "0", text)
 
 
+def test_pseudonyms_of_social_security_account_and_long_network_numbers(spark):
+    # Made-up personal data.
+    texts = ["ssn 123-45-6789.", "000-12-3456 and 666-12-3456", "to DE89 3704 0044 0532 0130 00 or DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19",
+             "DE88 3704 0044 0532 0130 00", "from 2001:db8:0:0:8a2e:370:7334:1, fe80::1ff:fe23:4567", "std::vector a::b at 12:30:45", "AB12 4111 1111 1111 1111"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r.text, r.n_pseudonyms) for r in pseudonyms.pseudonymise(df, "key").orderBy("doc_id").collect()]
+    assert [n for _, n in got] == [1, 0, 2, 1, 0, 2, 0, 1]
+    assert re.fullmatch(r"ssn (?!123-45-6789)\d{3}-\d\d-\d{4}\.", got[0][0])
+    spaced, whole = re.findall(r"DE[\d ]*\d", got[2][0])
+    for account in (spaced, whole, got[3][0]):
+        own = account.replace(" ", "")
+        assert account not in texts[2] + texts[3] and int("".join(str(int(c, 36)) for c in own[4:] + own[:4])) % 97 == 1
+    assert re.fullmatch(r"from [0-9a-f:]+, [0-9a-f]{4}::[0-9a-f]{3}:[0-9a-f]{4}:[0-9a-f]{4}", got[5][0]) and "2001:" not in got[5][0]
+    assert all(got[i][0] == texts[i] for i in (1, 4, 6))
+    numbers = spark.range(898 * 99).selectExpr("format_string('%03d-%02d-0001', id div 99 + 1 + int(id div 99 >= 665), id % 99 + 1) AS m")
+    new = numbers.select(pseudonyms._social(F.col("m"), "k").alias("p"))
+    assert new.distinct().count() == 898 * 99 and new.where("p IS NULL OR p LIKE '666%' OR p LIKE '%-00-%'").count() == 0
+
+
 def _tokenizer(name):
     return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
@@ -243,6 +281,17 @@ def test_byte_pairs_equal_the_library(docs, rows):
         assert np.frombuffer(words.encode([t])[0], np.int32).tolist() == library.encode(t).ids
 
 
+def test_texts_without_blanks_are_not_remembered():
+    rnd = random.Random(7)
+    texts = ["".join(chr(rnd.randint(0x4E00, 0x9000)) for _ in range(1500)) for _ in range(40)] + ["x" * 5000, "ordinary words"]
+    words = byte_pairs.Vocabulary(_tokenizer("byte_bpe_50k.json"))
+    encoder = packing.Encoder(_tokenizer("word_bpe_49k.json"))
+    for _ in range(2):
+        assert [words.decode(np.frombuffer(i, np.int32).tolist()) for i in words.encode(texts)] == texts
+        assert encoder.encode(texts) == [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert max(map(len, [*words.known, *encoder, *encoder.words])) <= 64
+
+
 def test_packing(docs, rows):
     from tokenizers import Tokenizer
 
