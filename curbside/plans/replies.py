@@ -21,8 +21,9 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     message and spots; a missing or empty message gets the fallback text and
     missing spots become an empty list. Spot fields are kept as text."""
     allow_repeated_keys(replies.sparkSession)
-    v = strict_json(strip_code_fence(F.col("reply_text")))
-    ok = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    replies = replies.select("reply_id", strict_json(strip_code_fence(F.col("reply_text"))).alias("reply"))
+    v = F.col("reply")
+    ok = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
     message = F.coalesce(F.nullif(field_text(v, "insightful_response"), F.lit("")),
                          F.lit(FALLBACK_MESSAGE))
     raw_spots = F.try_variant_get(v, "$.spots", "array<variant>")

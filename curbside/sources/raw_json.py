@@ -12,6 +12,8 @@ by their position among the non-blank lines.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,10 @@ REASON_INVALID = "invalid_document"
 
 #: Marks a text that stood in the document as a number; a private-use character.
 NUMBER = "\ue000"
-_NUMBER_OR_STRING = (r'''("[^"]*+")|(?<![\w.+-])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'''
-                     r'''(?![\w.+-]|\s*+:)''')
+#: The next bare number and all before it, strings as a whole. Matches follow each other;
+#: they end early only in texts that aren't JSON.
+_NUMBER = (r'''(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'''
+           r'''(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?![\w.+-]|\s*+:)''')
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -38,16 +42,16 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 def strict_json(text: Column) -> Column:
     """``text`` as one JSON value, or NULL if it is anything else. Numbers become
     texts that begin with ``NUMBER``, since a parsed number forgets its own form."""
-    # With escaped quotes put away, a string is whatever lies between two quotes.
-    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x03")), F.lit('\\"'), F.lit("\x04"))
-    marked = F.regexp_replace(plain, _NUMBER_OR_STRING, "$1\x01$2\x02")
-    for old, new in (("\x01\x02", ""), ("\x01", f'"{NUMBER}'), ("\x02", '"'), ("\x04", '\\"'), ("\x03", "\\\\")):
-        marked = F.replace(marked, F.lit(old), F.lit(new))
+    marked = F.regexp_replace(text, _NUMBER, f'$1"{NUMBER}$2"')
     # Inside an object, anything after the value breaks the object or adds a key.
-    whole = F.when(~text.rlike(f"[\x01-\x04{NUMBER}]"), F.try_parse_json(
-        F.concat(F.lit(f'{{"{NUMBER}":'), marked, F.lit(f',"{NUMBER}{NUMBER}":1}}'))))
-    keys = F.map_keys(F.try_variant_get(whole, "$", "map<string,variant>"))
-    return F.when((F.size(keys) == 2) & F.array_contains(keys, NUMBER * 2), F.try_variant_get(whole, f"$['{NUMBER}']", "variant"))
+    whole = F.when(~text.contains(NUMBER), F.try_parse_json(F.concat(F.lit(f'{{"{NUMBER}":'), marked, F.lit(f',"{NUMBER}{NUMBER}":1}}'))))
+    fields = F.try_variant_get(whole, "$", "map<string,variant>")
+    return _once(fields, lambda m: F.when((F.size(m) == 2) & F.map_contains_key(m, NUMBER * 2), m[NUMBER]))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _is_object(v: Column) -> Column:
@@ -64,16 +68,12 @@ def document_elements(docs: DataFrame) -> DataFrame:
     Empty or blank bodies and ``[]`` give no rows.
     """
     allow_repeated_keys(docs.sparkSession)
-    whole = strict_json(F.col("body"))
-    as_array = F.when(F.schema_of_variant(whole).startswith("ARRAY"),
-                      F.try_variant_get(whole, "$", "array<variant>"))
+    as_array = F.try_variant_get(strict_json(F.col("body")), "$", "array<variant>")
     lines = F.filter(F.split(F.col("body"), r"\r?\n"), lambda s: s.rlike(r"\S"))
-    parsed_lines = F.transform(lines, strict_json)
-    lines_ok = F.forall(parsed_lines, lambda v: v.isNotNull())
+    parsed_lines = _once(F.transform(lines, strict_json), lambda p: F.when(F.forall(p, lambda v: v.isNotNull()), p))
     blank = F.coalesce(~F.col("body").rlike(r"\S"), F.lit(True))
     elements = (F.when(blank, F.array().cast("array<variant>"))
-                .when(as_array.isNotNull(), as_array)
-                .when((F.size(lines) > 0) & lines_ok, parsed_lines))
+                .otherwise(F.coalesce(as_array, parsed_lines)))
     staged = docs.withColumn("__elements", elements)
     good = (staged.where(F.col("__elements").isNotNull())
             .select("*", F.posexplode("__elements").alias("element_index", "element"))
@@ -90,8 +90,8 @@ def field_text(element: Column, name: str) -> Column:
     """A field as text: strings as is, numbers as their JSON text, missing or
     null as NULL."""
     value = F.try_variant_get(element, f"$.{name}", "variant")
-    text = F.regexp_replace(F.try_variant_get(value, "$", "string"), f'"{NUMBER}([^"]*)"|^{NUMBER}', "$1")
-    return F.when(_is_object(element), text)
+    return _once(F.try_variant_get(value, "$", "string"), lambda t: F.when(
+        t.contains(NUMBER), F.regexp_replace(t, f'"{NUMBER}([^"]*)"|^{NUMBER}', "$1")).otherwise(t))
 
 
 def scan_documents(docs: DataFrame) -> DataFrame:
