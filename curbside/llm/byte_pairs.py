@@ -27,8 +27,9 @@ SPLIT = regex.compile(
 GAP = regex.compile(r"\p{White_Space} ")
 #: Bytes up to which a word is merged by scanning.
 SHORT = 64
-#: Stretches of text between blanks that a task remembers, each of ``SHORT`` letters at most.
-REMEMBERED = 400_000
+#: Stretches of text between blanks that a task remembers, and the letters of all those
+#: that are longer than ``SHORT``.
+REMEMBERED, LETTERS = 400_000, 4_000_000
 NONE = 1 << 40
 
 
@@ -148,13 +149,15 @@ class Vocabulary:
             cut.append(parts + self._stretches(text[at:]) if parts else self._stretches(text))
         if len(self.known) > REMEMBERED:
             self.known = {t: np.int32(i).tobytes() for t, i in self.special.items()}
+            self.long.clear()
         if new := set().union(*cut).difference(self.known):
             self._learn(list(new))
         out = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
-        for stretch in self.long:  # texts without blanks would fill the memory
-            if stretch not in self.special:
-                self.known.pop(stretch, None)
-        self.long.clear()
+        if sum(map(len, self.long)) > LETTERS:  # texts without blanks would fill the memory
+            for stretch in self.long:
+                if stretch not in self.special:
+                    self.known.pop(stretch, None)
+            self.long.clear()
         return out
 
     def decode(self, ids: list[int]) -> str:

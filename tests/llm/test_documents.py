@@ -281,7 +281,8 @@ def test_byte_pairs_equal_the_library(docs, rows):
         assert np.frombuffer(words.encode([t])[0], np.int32).tolist() == library.encode(t).ids
 
 
-def test_texts_without_blanks_are_not_remembered():
+def test_texts_without_blanks_are_not_remembered(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "LETTERS", 50_000)
     rnd = random.Random(7)
     texts = ["".join(chr(rnd.randint(0x4E00, 0x9000)) for _ in range(1500)) for _ in range(40)] + ["x" * 5000, "ordinary words"]
     words = byte_pairs.Vocabulary(_tokenizer("byte_bpe_50k.json"))
