@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.time import utc_instant
-from curbside.jobs.common import enriched, history, inventory, new_warehouse, tables, warehouse
+from curbside.jobs.common import enriched, history, new_warehouse, tables, warehouse
 from curbside.operators.latest import latest_per_key
 from curbside.operators.merge import ensure_history, read_history
 from curbside.plans import date_profiles, meter_history, pipeline, search, sql_names

@@ -101,13 +101,6 @@ def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return _by_key(batch, stored, "left_anti")
 
 
-def stored_rows_for(batch: DataFrame, path: str, schema: StructType = OCCUPANCY) -> DataFrame:
-    """The stored rows of the keys present in ``batch`` (the authoritative
-    version of each key), reading only the batch's date partitions."""
-    stored = prune_to_dates(read_history(batch.sparkSession, path, with_partition=True, schema=schema), event_dates(batch))
-    return _by_key(stored, batch, "left_semi").select(*schema.fieldNames())
-
-
 def event_dates(batch: DataFrame) -> list[date | None]:
     """The event dates of a batch, NULL among them if it has rows without a time.
     There is a partition for each, so they are as few as the folders of the table."""

@@ -56,9 +56,3 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a file or folder this process created in the same run."""
     fs, p = _fs_and_path(spark, path)
     fs.delete(p, True)
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s = _fs_and_path(spark, src)
-    _, d = _fs_and_path(spark, dst)
-    return bool(fs.rename(s, d))
