@@ -333,3 +333,49 @@ def test_empty_tables_and_rows_of_nulls(spark, name):
     odd = spark.createDataFrame([(None, None), (None, text), (3, None), (4, text), (4, text)], "doc_id long, text string")
     n = len(OPERATORS[name](odd.select("*", *[F.lit(None).cast("string").alias(c) for c in ("keep_id", "kept", "ids")])).collect())
     assert n == {"first copies": 3, "good": 4}.get(name, 5)
+
+
+def test_link_groups_of_sets_that_share_half():
+    rnd = np.random.default_rng(4)
+    common = rnd.integers(0, 1 << 60, 100, np.uint64)
+    sets = [np.unique(np.r_[common, rnd.integers(0, 1 << 60, 100, np.uint64)]) for _ in range(3_000)]
+    for i in range(0, 3_000, 10):  # and a few that link
+        near = sets[i].copy()
+        near[rnd.integers(0, len(near), 8)] = rnd.integers(0, 1 << 60, 8, np.uint64)
+        sets.append(np.unique(near))
+    want = list(range(3_000)) + list(range(0, 3_000, 10))
+    assert jaccard_join.link_groups(sets).tolist() == want
+
+
+def test_similar_groups_of_hot_blocks_cut_into_slices(spark, monkeypatch):
+    """Near copies of one text, pages of one template and chains of copies, with
+    blocks and parts so small that all of them are cut."""
+    monkeypatch.setattr(jaccard_join, "HOT", 5)
+    monkeypatch.setattr(jaccard_join, "PART", 900)
+    rnd = np.random.default_rng(5)
+
+    def words(n):
+        return [f"w{x}" for x in rnd.integers(0, 1 << 40, n)]
+
+    def edited(text, n):
+        text = list(text)
+        for at in rnd.integers(0, len(text), n):
+            text[at] = words(1)[0]
+        return text
+
+    base, template = words(90), words(50)
+    texts = [edited(base, int(rnd.integers(0, 4))) for _ in range(60)]
+    texts += [template + words(50) for _ in range(40)]
+    for _ in range(40):  # chains from earlier texts, some of which link
+        texts.append(edited(texts[rnd.integers(len(texts))], 2))
+    texts = [" ".join(t) for t in texts]
+    sets = [set(zip(*(t.split()[k:] for k in range(5)), strict=False)) for t in texts]
+    name = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            if name[a] != name[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                old, new = max(name[a], name[b]), min(name[a], name[b])
+                name = [new if n == old else n for n in name]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs).collect()}
+    assert got == dict(enumerate(name))
