@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside.jobs.common import enriched, history, inventory, tables
 from curbside.operators.spells import state_spells
-from curbside.plans import analytics, forecast, reports
+from curbside.plans import analytics, forecast, reports, staleness, stays
 from curbside.plans.search import current_rows
 
 
@@ -125,3 +125,11 @@ def inventory_extract(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_vacancy(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_vacancy(occupancy_by_blockface_hour(spark, folder), history(spark, folder),
                                      inventory(spark, folder))
+
+
+def soon_vacant_spaces(spark: SparkSession, folder: str) -> DataFrame:
+    return stays.soon_vacant_spaces(history(spark, folder), inventory(spark, folder))
+
+
+def stale_state_share(spark: SparkSession, folder: str) -> DataFrame:
+    return staleness.stale_state_share(history(spark, folder), tables(spark, folder).feed_events)

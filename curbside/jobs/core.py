@@ -12,7 +12,7 @@ from curbside.functions.time import utc_instant
 from curbside.jobs.common import enriched, history, new_warehouse, tables, warehouse
 from curbside.operators.latest import latest_per_key
 from curbside.operators.merge import ensure_history, read_history
-from curbside.plans import date_profiles, meter_history, pipeline, search, sql_names
+from curbside.plans import date_profiles, meter_history, pipeline, rate_changes, search, sql_names
 from curbside.plans.pipeline import Warehouse
 from curbside.session import fresh_dir
 from curbside.sources import versions
@@ -53,6 +53,10 @@ def inventory_history(spark: SparkSession, folder: str) -> DataFrame:
     return meter_history.read_versions(spark, path).drop("last_seen")
 
 
+def rate_change_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return rate_changes.rate_change_effect(inventory_history(spark, folder), history(spark, folder))
+
+
 def build_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feed, then rebuild inventory and enriched tables; the enriched
     table read back."""

@@ -591,6 +591,56 @@ SELECT spaceid, min(snapshot_date) AS valid_from,
        blockface, latitude, longitude, metertype, ratetype, raterange, timelimit
 FROM runs GROUP BY spaceid, run, blockface, latitude, longitude, metertype, ratetype, raterange, timelimit"""
 
+SOON_VACANT_SPACES_SQL = _with(SPELLS_CTE.replace(
+    "occupancystate IS NOT NULL)", "occupancystate IS NOT NULL AND event_timestamp <= TIMESTAMP '2026-03-15 08:00:00')") + """
+, stays AS (SELECT s.*, i.blockface, trunc(epoch_us(ended - started) / 1000000.0) AS secs
+            FROM spells s LEFT JOIN inventory i USING (spaceid) WHERE occupancystate = 'OCCUPIED'),
+cur AS (SELECT *, CAST(trunc(epoch_us(TIMESTAMP '2026-03-15 08:00:00' - started) / 1000000.0) AS BIGINT) AS now
+        FROM stays WHERE ended IS NULL)
+SELECT c.spaceid, c.blockface, c.started, c.now, count(f.spaceid), count(f.spaceid) FILTER (WHERE f.secs <= c.now + 900),
+       count(f.spaceid) FILTER (WHERE f.secs <= c.now + 900) / nullif(count(f.spaceid), 0)
+FROM cur c LEFT JOIN stays f ON f.blockface = c.blockface AND f.ended IS NOT NULL AND f.secs > c.now
+GROUP BY 1, 2, 3, 4""")
+
+RATE_CHANGE_EFFECT_SQL = _with(SPELLS_CTE + ", versions AS (" + METER_VERSIONS_SQL + """),
+obs AS (SELECT spaceid, occupancystate AS st, started, coalesce(ended, (SELECT max(event_timestamp) FROM history)) AS until
+        FROM spells WHERE occupancystate IN ('VACANT', 'OCCUPIED')),
+steady AS (SELECT spaceid FROM versions GROUP BY 1
+           HAVING count(*) = count(raterange) AND count(DISTINCT raterange) = 1),
+changes AS (SELECT b.spaceid, b.valid_from AS day, a.raterange AS old_rate, b.raterange AS new_rate
+            FROM versions a JOIN versions b ON a.spaceid = b.spaceid AND a.valid_to = b.valid_from AND a.raterange <> b.raterange),
+spans AS (SELECT DISTINCT day, side, day + to_days(CAST(7 * side - 7 AS INTEGER)) AS lo, day + to_days(CAST(7 * side AS INTEGER)) AS hi
+          FROM changes, (VALUES (0), (1)) v(side)),
+cut AS (SELECT spaceid, day, side, st, epoch_us(least(until, hi) - greatest(started, lo)) AS t
+        FROM obs JOIN spans ON started < hi AND until > lo),
+own AS (SELECT spaceid, day, side, sum(CASE WHEN st = 'OCCUPIED' THEN t ELSE 0 END) / nullif(sum(t), 0) AS share FROM cut GROUP BY 1, 2, 3),
+others AS (SELECT day, side, sum(CASE WHEN st = 'OCCUPIED' THEN t ELSE 0 END) / nullif(sum(t), 0) AS share
+           FROM cut SEMI JOIN steady USING (spaceid) GROUP BY 1, 2)
+SELECT c.spaceid, c.day, old_rate, new_rate, b.share, a.share, cb.share, ca.share, (a.share - b.share) - (ca.share - cb.share)
+FROM changes c
+LEFT JOIN own b ON b.spaceid = c.spaceid AND b.day = c.day AND b.side = 0
+LEFT JOIN own a ON a.spaceid = c.spaceid AND a.day = c.day AND a.side = 1
+LEFT JOIN others cb ON cb.day = c.day AND cb.side = 0
+LEFT JOIN others ca ON ca.day = c.day AND ca.side = 1""")
+
+STALE_STATE_SHARE_SQL = _with(SPELLS_CTE + """
+, first_landed AS (SELECT spaceid, event_timestamp, min(landed_at) AS landed FROM parsed
+                   WHERE spaceid IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY 1, 2),
+loaded AS (SELECT e.spaceid, e.ts, e.st, date_trunc('hour', landed - INTERVAL 5 MINUTE - INTERVAL 1 MICROSECOND) + INTERVAL 65 MINUTE AS load
+           FROM ev e JOIN first_landed f ON f.spaceid = e.spaceid AND f.event_timestamp = e.ts),
+loads AS (SELECT unnest(generate_series(min(load), max(load), INTERVAL 1 HOUR)) AS load FROM loaded),
+shown AS (SELECT l.load, e.spaceid, arg_max(e.st, e.ts) AS st FROM loads l JOIN loaded e ON e.load <= l.load GROUP BY 1, 2),
+wrong AS (SELECT s.load, s.st, epoch_us(least(coalesce(p.ended, s.load + INTERVAL 1 HOUR), s.load + INTERVAL 1 HOUR)
+                                        - greatest(p.started, s.load)) / 1000000.0 AS secs
+          FROM shown s JOIN spells p ON p.spaceid = s.spaceid AND p.started < s.load + INTERVAL 1 HOUR
+                                    AND (p.ended IS NULL OR p.ended > s.load)
+          WHERE (s.st = 'VACANT' AND p.occupancystate = 'OCCUPIED') OR (s.st = 'OCCUPIED' AND p.occupancystate = 'VACANT')),
+vacant AS (SELECT load, 3600.0 * count(*) FILTER (WHERE st = 'VACANT') AS secs FROM shown GROUP BY 1),
+sums AS (SELECT load, coalesce(sum(secs) FILTER (WHERE st = 'VACANT'), 0) AS taken, coalesce(sum(secs) FILTER (WHERE st = 'OCCUPIED'), 0) AS missed
+         FROM wrong GROUP BY 1)
+SELECT v.load, CAST(v.secs AS DOUBLE), CAST(coalesce(taken, 0) AS DOUBLE), CAST(coalesce(missed, 0) AS DOUBLE), coalesce(taken, 0) / nullif(v.secs, 0)
+FROM vacant v LEFT JOIN sums USING (load)""")
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 REFERENCE_SQL = {
     "load_occupancy": OCCUPANCY_HISTORY_SQL,
@@ -643,4 +693,7 @@ REFERENCE_SQL = {
     "meter_rate_compliance": METER_RATE_COMPLIANCE_SQL,
     "occupancy_trend_by_blockface": OCCUPANCY_TREND_SQL,
     "unmet_demand": UNMET_DEMAND_SQL,
+    "soon_vacant_spaces": SOON_VACANT_SPACES_SQL,
+    "rate_change_effect": RATE_CHANGE_EFFECT_SQL,
+    "stale_state_share": STALE_STATE_SHARE_SQL,
 }
