@@ -8,6 +8,7 @@ get their marks and indents, and the cells of a table line up in columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -47,6 +48,7 @@ class Layout(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", False, [])]
+        self.depths = Counter()  # open elements of each tag
         self.line: list[str] = []
         self.kept_space = 0
 
@@ -91,10 +93,15 @@ class Layout(HTMLParser):
         own = tag in ("li", "td", "th", "table", "blockquote", "dd")
         if tag == "li":
             self.open[-1].items += 1
-        self.open.append(Element(tag, hidden, [] if own else self.open[-1].lines))
+        start = given.get("start") or ""
+        before = int(start) - 1 if tag == "ol" and re.fullmatch(r"-?[0-9]{1,9}", start) else 0
+        self.open.append(Element(tag, hidden, [] if own else self.open[-1].lines, items=before))
+        self.depths[tag] += 1
         self.kept_space += tag == "pre"
 
     def _end_open(self, tags: set[str], within: set[str]) -> None:
+        if not any(self.depths[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in within:
                 break
@@ -106,6 +113,8 @@ class Layout(HTMLParser):
                 break
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.depths[tag]:
+            return None
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag:
                 return self._close(depth)
@@ -119,6 +128,7 @@ class Layout(HTMLParser):
             if done.tag in BLOCKS and not done.hidden:
                 self._end_line()
             self.open.pop()
+            self.depths[done.tag] -= 1
             self.kept_space -= done.tag == "pre"
             if not done.hidden:
                 self._place(done, self.open[-1])

@@ -19,6 +19,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 from collections.abc import Iterator
 from datetime import datetime
 from urllib.parse import quote
@@ -34,6 +35,8 @@ ARC_FIELDS = {
     1: "URL IP-address Archive-date Content-type Archive-length",
     2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length",
 }
+#: URL, address, date and the other fields; URLs and content types may hold blanks.
+ARC_LINE = re.compile(r"(.*) (\S+) ([0-9]{14}) (.*)")
 #: The header that carries a page's id through both formats.
 ID_HEADER = b"X-Page-Id"
 RECORD = "page_id long, uri string, date string, payload_bytes long, payload_digest string, member binary"
@@ -98,19 +101,22 @@ def write_arc(pages: DataFrame, path: str, version: int = 1, id_col: str = "page
 
 
 def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The header fields and content of each record of an ARC file."""
+    """The header fields and content of each record of an ARC file. Lines that are
+    no header where one is due are passed over, up to the next header."""
     names = ARC_FIELDS[1].split()
     with _opened(content) as file:
         while head := file.readline():
-            if not head.strip():
+            line = ARC_LINE.fullmatch(head.decode("utf-8", "replace").rstrip("\r\n"))
+            about = line and line[1].startswith("filedesc:")
+            expected = ARC_FIELDS[1].split() if about else names
+            values = [*line.groups()[:3], *line[4].rsplit(" ", len(expected) - 4)] if line else []
+            if len(values) != len(expected) or not values[-1].isdecimal():
                 continue
-            values = head.decode("utf-8", "replace").rstrip("\n").split(" ")
-            if values[0].startswith("filedesc:"):
-                about = file.read(int(values[-1]))
-                names = about.split(b"\n")[1].decode().split()
-                continue
-            fields = dict(zip(names, values, strict=True))
-            yield fields, file.read(int(fields["Archive-length"]))
+            content = file.read(int(values[-1]))
+            if about:
+                names = content.split(b"\n")[1].decode().split()
+            else:
+                yield dict(zip(names, values, strict=True)), content
 
 
 def _warc_record(kind: str, uri: str, date: str, name: str, digest: str, block: bytes, more: str = "") -> bytes:

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import time
 
 import pytest
 
@@ -43,10 +44,30 @@ def test_arc_files_of_other_tools():
         assert fields["URL"] == "http://a" and found == body
 
 
+def test_odd_header_lines_of_archives():
+    """Made-up lines: blanks in the address and content type, and one that is no header."""
+    about = b"1 0 Someone\nURL IP-address Archive-date Content-type Archive-length\n"
+    file = (b"filedesc://x.arc 0.0.0.0 19990101000000 text/plain %d\n%s\n" % (len(about), about)
+            + b"http://a/b c 1.2.3.4 19990102030405 text/html; charset=x 3\none\nnot a header\n"
+            + b"http://b 1.2.3.4 19990102030405 text/html 3\ntwo\n")
+    got = [(fields["URL"], fields["Content-type"], found) for fields, found in web_archives.arc_records(file)]
+    assert got == [("http://a/b c", "text/html; charset=x", b"one"), ("http://b", "text/html", b"two")]
+
+
+def test_time_of_unclosed_tags_grows_with_the_page():
+    def seconds(n):
+        begin = time.process_time()
+        assert rendered("<b>x</i></p>" * n) == "x" * n
+        return time.process_time() - begin
+    seconds(1_000)
+    assert seconds(40_000) < 40 * max(seconds(4_000), 0.01)
+
+
 def test_layout(spark):
     html = ("<title>t</title><p>a<p>b <b>c</b><ul><li>x<li>y<ol><li>1<li>2</ol></ul><table><tr><td>aa<td>b<tr><td>c<td>ddd</table>"
             "<div hidden>no</div><div style='display: none'>no</div><script>no</script><pre> k\n  l</pre>end<br>x &amp; y")
     assert rendered(html) == "a\n\nb c\n\n- x\n- y\n  1. 1\n  2. 2\n\naa  b\nc   ddd\n\n k\n  l\n\nend\nx & y"
+    assert rendered("<ol start=3><li>a<li>b</ol><ol start=x><li>c</ol>") == "3. a\n4. b\n\n1. c"
     assert rendered("<div>" * 20_000 + "deep") == "deep" and rendered("</p></td>stray") == "stray"
     head = "<html><head><meta charset=utf-8><title>T</title>"
     assert [rendered(head + x) for x in ("<p>Text", "\n Text", "<script>no</script></head><p>Text", "<body>Text")] == ["Text"] * 4
