@@ -56,6 +56,14 @@ def test_texts_two_edits_apart(spark):
     assert {(r.a, r.b): r.edits for r in pairs.collect()} == expected
 
 
+def test_forms_of_texts_are_not_broadcast(spark):
+    texts = spark.range(300).select(F.format_string("%d W ELM STREET", F.col("id") * 977).alias("a"))
+    pairs = pairs_within_two_edits(texts, texts.withColumnRenamed("a", "b"), "a", "b")
+    assert pairs.where("a = b").count() == 300
+    pairs.collect()
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_mistyped_house_numbers_resolve(spark):
     known = spark.createDataFrame([("1045 W ELM ST, LOS ANGELES, CA", 1, 34.0, -118.0), ("88 OAK AVE, LOS ANGELES, CA", 1, 34.1, -118.1)],
                                   "address_key string, match_rank int, lat double, lng double")
