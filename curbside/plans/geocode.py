@@ -100,7 +100,7 @@ def fuzzy_geocode(addresses: DataFrame, candidates: DataFrame, address_col: str
     known = best_candidates(candidates).select(F.col("address_key").alias("cand_key"), _street_text(F.col("address_key")).alias("street"), "lat", "lng")
     todo = exact.where(~F.col("resolved") & (trim_space(F.col("address")) != "")).select(
         "address", _street_text(F.col("address")).alias("q")).withColumn("block", _block_key(F.col("q")))
-    blocked = todo.join(known.withColumn("block", F.explode(_block_keys(F.col("street")))), "block")
+    blocked = todo.join(known.withColumn("block", F.explode(_block_keys(F.col("street")))).hint("merge"), "block")
     mistyped = pairs_within_two_edits(todo, known, "q", "street").drop("edits")
     pairs = blocked.unionByName(todo.join(mistyped, "q").join(known, "street"))
     longest = F.greatest(F.length("q"), F.length("street"))
