@@ -129,7 +129,7 @@ def nearest_target(queries: DataFrame, targets: DataFrame, *, key: list[str], q_
 
 
 def nearest_rows(queries: DataFrame, targets: DataFrame, *, q_lat: str, q_lng: str, t_lat: str, t_lng: str,
-                 radius: str, k: str, rows: str, on: tuple[str, ...] = ()) -> DataFrame:
+                 radius: str, k: str, rows: str, on: tuple[str, ...] = (), first_ring: float = FIRST_RING_M) -> DataFrame:
     """Pairs within each query's ``radius`` that hold its nearest ``k`` rows, where a
     target stands for ``rows`` rows. Columns as in ``radius_pairs``; some pairs beyond
     the k nearest may be left.
@@ -139,7 +139,7 @@ def nearest_rows(queries: DataFrame, targets: DataFrame, *, q_lat: str, q_lng: s
     radius of many kilometres costs no more than the nearest few targets.
     """
     ensure_checkpoint_dir(queries.sparkSession)
-    own, pending, found, ring = queries.columns, queries.distinct().checkpoint(), None, FIRST_RING_M
+    own, pending, found, ring = queries.columns, queries.distinct().checkpoint(), None, first_ring
     while True:
         last = ring >= math.pi * EARTH_RADIUS_M  # all of the sphere
         covered = F.lit(last) | (F.col(radius) <= ring)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.time import utc_wall_clock
 from curbside.operators.as_of import state_at
-from curbside.operators.radius import radius_pairs
+from curbside.operators.radius import nearest_rows, radius_pairs
 from curbside.plans.geocode import resolve_addresses
 from curbside.plans.replies import NEAR_TOOL
 from curbside.plans.spatial import VACANT, located_meters
@@ -28,6 +28,33 @@ def recommendation_accuracy(checked: DataFrame, replies: DataFrame, history: Dat
     ).withColumn("vacant_share", F.try_divide("vacant", "grounded"))
 
 
+def _vacancy_seen(searches: DataFrame, meters: DataFrame, history: DataFrame, few: int = 16) -> DataFrame:
+    """``request_id, any_vacant`` of each search with a meter in its radius.
+
+    One vacant space settles a search, so all ask their nearest few meters first; only
+    those that find none vacant ask every meter in their radius."""
+    by_place = {"q_lat": "lat", "q_lng": "lng", "t_lat": "m_lat", "t_lng": "m_lng", "radius": "reach"}
+
+    def answers(asking: DataFrame, near: DataFrame) -> DataFrame:
+        # Popular places are searched again and again: each meets the meters once.
+        spaces = asking.join(near, ["lat", "lng"]).where(F.col("distance_meters") <= F.col("radius"))
+        return state_at(spaces.select("request_id", "at", "spaceid"), history).groupBy("request_id").agg(
+            F.max(F.col("occupancystate").eqNullSafe(VACANT)).alias("any_vacant"), F.count(F.lit(1)).alias("asked"))
+
+    def places(asking: DataFrame) -> DataFrame:
+        return asking.groupBy("lat", "lng").agg(F.max("radius").alias("reach"))
+
+    nearest = nearest_rows(places(searches).withColumn("k", F.lit(few)), meters.withColumn("n", F.lit(1)), **by_place,
+                           k="k", rows="n", first_ring=50.0)
+    order = Window.partitionBy("lat", "lng").orderBy("distance_meters", "spaceid")
+    nearest = nearest.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= few)
+    first = answers(searches, nearest.select("lat", "lng", "distance_meters", "spaceid")).checkpoint()
+    unsettled = ~F.col("any_vacant") & (F.col("asked") == few)
+    asking = searches.join(first.where(unsettled).select("request_id"), "request_id", "left_semi").checkpoint()
+    near = radius_pairs(places(asking), meters, **by_place).select("lat", "lng", "distance_meters", "spaceid")
+    return first.where(~unsettled).unionByName(answers(asking, near)).select("request_id", "any_vacant")
+
+
 def unmet_demand(requests: DataFrame, candidates: DataFrame, inventory: DataFrame, history: DataFrame,
                  radius_meters: float = 500.0, cell_degrees: float = 0.005) -> DataFrame:
     """Per grid cell: searches for a vacant space near an address, and how many
@@ -39,12 +66,7 @@ def unmet_demand(requests: DataFrame, candidates: DataFrame, inventory: DataFram
         "request_id", utc_wall_clock(F.col("requested_at")).alias("at"), "lat", "lng",
         F.coalesce("radius_meters", F.lit(radius_meters)).alias("radius"))
     meters = located_meters(inventory).select("spaceid", F.col("latitude").alias("m_lat"), F.col("longitude").alias("m_lng"))
-    # Popular places are searched again and again: each meets the meters once.
-    near = radius_pairs(searches.select("lat", "lng", "radius").distinct(), meters, q_lat="lat", q_lng="lng",
-                        t_lat="m_lat", t_lng="m_lng", radius="radius").select("lat", "lng", "radius", "spaceid")
-    spaces = searches.join(near, ["lat", "lng", "radius"]).select("request_id", "at", "spaceid")
-    seen = state_at(spaces, history).groupBy("request_id").agg(
-        F.max(F.col("occupancystate").eqNullSafe(VACANT)).alias("any_vacant"))
+    seen = _vacancy_seen(searches, meters, history)
     cell = [F.floor(F.col(c) / F.lit(cell_degrees)).cast("int").alias(f"cell_{c}") for c in ("lat", "lng")]
     return searches.join(seen, "request_id", "left").groupBy(*cell).agg(
         F.count(F.lit(1)).alias("searches"), F.count_if(~F.coalesce("any_vacant", F.lit(False))).alias("unmet"),

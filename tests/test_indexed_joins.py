@@ -3,12 +3,15 @@
 import math
 import random
 import re
+from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
 from curbside.functions.geo import EARTH_RADIUS_M
+from curbside.operators.as_of import state_at
 from curbside.operators.radius import nearest_rows
 from curbside.operators.text_index import matching_pairs, pairs_within_two_edits
+from curbside.plans import demand
 from curbside.plans.geocode import fuzzy_geocode
 
 
@@ -99,3 +102,20 @@ def test_nearest_rows_in_rings(spark):
         assert [i for _, i, _ in sorted(got.get(q, []))[:len(near)]] == near
     wide = [len(got.get(q, [])) for q in asked if q[3] == 50_000.0 and q[4] == 1]
     assert max(wide) < 200  # of 1,500 spots in that radius
+
+
+def test_searches_ask_few_meters_unless_none_is_vacant(spark, monkeypatch):
+    meters = [(f"M{i:03d}", "1 ELM ST", 34.0 + i * 1e-5, -118.0) for i in range(120)]
+    events = [(m[0], "VACANT" if i == 100 else "OCCUPIED", datetime(2024, 1, 1, 8, tzinfo=UTC)) for i, m in enumerate(meters)]
+    events += [(m[0], "VACANT", datetime(2024, 1, 1, 9, tzinfo=UTC)) for m in meters]
+    asked = [(i, "find_parking_near_address", "1 elm st", None, r, datetime(2024, 1, 1, hour, 30)) for i, (r, hour) in enumerate(
+        [(500.0, 7), (500.0, 8), (50.0, 8)] + [(500.0, 10)] * 40)]
+    points = []
+    monkeypatch.setattr(demand, "state_at", lambda p, h: (points.append(p.count()), state_at(p, h))[1])
+    got = demand.unmet_demand(
+        spark.createDataFrame(asked, "request_id long, tool string, address string, status string, radius_meters double, requested_at timestamp_ntz"),
+        spark.createDataFrame([("1 ELM ST, LOS ANGELES, CA", 1, 34.0, -118.0)], "address_key string, match_rank int, lat double, lng double"),
+        spark.createDataFrame(meters, "spaceid string, blockface string, latitude double, longitude double"),
+        spark.createDataFrame(events, "spaceid string, occupancystate string, event_timestamp timestamp")).collect()
+    assert [(r.searches, r.unmet, r.no_meters) for r in got] == [(43, 2, 0)]
+    assert sum(points) < 43 * 30  # not all 120 meters for every search
