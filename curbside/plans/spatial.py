@@ -73,10 +73,11 @@ def reply_spot_check(markers: DataFrame, inventory: DataFrame, grounded_meters:
     """Nearest real meter of each reply marker; grounded when within 100 m."""
     meters = located_meters(inventory).select("spaceid", F.col("latitude").alias("m_lat"),
                                               F.col("longitude").alias("m_lng"))
-    q = markers.select("reply_id", "position", "latitude", "longitude")
-    near = nearest_target(q, meters, key=["reply_id", "position"], q_lat="latitude", q_lng="longitude",
-                          t_lat="m_lat", t_lng="m_lng", t_id="spaceid")
-    out = markers.select("reply_id", "position").join(near, ["reply_id", "position"], "left")
+    # Popular places are named again and again: each looks for its nearest meter once.
+    places = markers.select("latitude", "longitude").distinct().select("*", F.struct("latitude", "longitude").alias("place"))
+    near = nearest_target(places, meters, key=["place"], q_lat="latitude", q_lng="longitude",
+                          t_lat="m_lat", t_lng="m_lng", t_id="spaceid").select("place.*", "spaceid", "distance_meters")
+    out = markers.select("reply_id", "position", "latitude", "longitude").join(near, ["latitude", "longitude"], "left")
     return out.select("reply_id", "position", F.col("spaceid").alias("nearest_spaceid"),
                       F.col("distance_meters").alias("nearest_meters"),
                       F.coalesce(F.col("distance_meters") <= grounded_meters, F.lit(False)).alias("grounded"))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from curbside.functions.geo import EARTH_RADIUS_M
 from curbside.operators.as_of import state_at
-from curbside.operators.radius import nearest_rows
+from curbside.operators.radius import nearest_rows, nearest_target
 from curbside.operators.text_index import matching_pairs, pairs_within_two_edits
-from curbside.plans import demand
+from curbside.plans import demand, spatial
 from curbside.plans.geocode import fuzzy_geocode
 
 
@@ -119,3 +119,14 @@ def test_searches_ask_few_meters_unless_none_is_vacant(spark, monkeypatch):
         spark.createDataFrame(events, "spaceid string, occupancystate string, event_timestamp timestamp")).collect()
     assert [(r.searches, r.unmet, r.no_meters) for r in got] == [(43, 2, 0)]
     assert sum(points) < 43 * 30  # not all 120 meters for every search
+
+
+def test_a_place_named_often_looks_for_its_meter_once(spark, monkeypatch):
+    markers = spark.createDataFrame([(i, 0, 34.0, -118.0) for i in range(30)] + [(30, 0, 34.001, -118.0), (31, 0, None, -118.0)],
+                                    "reply_id long, position int, latitude double, longitude double")
+    meters = spark.createDataFrame([("A", 34.0, -118.0), ("B", 34.002, -118.0)], "spaceid string, latitude double, longitude double")
+    looked = []
+    monkeypatch.setattr(spatial, "nearest_target", lambda q, *a, **k: (looked.append(q.count()), nearest_target(q, *a, **k))[1])
+    got = {r.reply_id: (r.nearest_spaceid, r.grounded) for r in spatial.reply_spot_check(markers, meters).collect()}
+    assert got.pop(31) == (None, False) and got.pop(30)[1] is False
+    assert len(got) == 30 and set(got.values()) == {("A", True)} and looked == [3]
