@@ -1,8 +1,9 @@
 """State spells (maximal runs of one state) per space, skew-safe.
 
-The textbook form -- ``lag`` over a window partitioned by space -- sorts a
-whole space's history in one task; one chattering sensor can hold a third of
-all rows. Here the sequence is cut into time buckets per space:
+Nearly all spaces have few events, and a window over each gives their spells in
+one shuffle. That form sorts a whole space's history in one task, though, and one
+chattering sensor can hold a third of all rows. The sequence of such busy spaces is
+therefore cut into time buckets:
 
 1. ``lag``/``lead`` run inside ``(space, bucket)`` windows, whose size is
    bounded by the sensor's event rate times the bucket width;
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from curbside.functions.time import seconds_between
 
 DEFAULT_BUCKET_SECONDS = 3600
+#: Spaces with more events than this are cut into time buckets.
+BUSY_EVENTS = 100_000
 
 
 def event_sequence(events: DataFrame, key: str = "spaceid", ts: str = "event_timestamp",
@@ -67,15 +70,35 @@ def event_sequence(events: DataFrame, key: str = "spaceid", ts: str = "event_tim
                          "prev_state", "next_ts", "spell_start")
 
 
-def state_spells(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def _spells_in_buckets(events: DataFrame, bucket_seconds: int) -> DataFrame:
+    """``spaceid, occupancystate, started, ended, events`` of busy spaces."""
+    seq = event_sequence(events, bucket_seconds=bucket_seconds)
+    last = F.max(F.struct(F.col("event_timestamp").alias("t"), F.col("next_ts").alias("n"))).alias("last")
+    return seq.groupBy("spaceid", "spell_start").agg(
+        F.min("occupancystate").alias("occupancystate"), F.count(F.lit(1)).alias("events"), last).select(
+        "spaceid", "occupancystate", F.col("spell_start").alias("started"), F.col("last.n").alias("ended"), "events")
+
+
+def _spells_in_order(events: DataFrame) -> DataFrame:
+    """The same of spaces whose events fit into one task: a spell begins where the state
+    changes, and lasts until the next one begins."""
+    space = Window.partitionBy("spaceid")
+    order = space.orderBy("event_timestamp")
+    numbered = events.select("*", F.lag("occupancystate").over(order).alias("before"), F.row_number().over(order).alias("n"),
+                             F.count(F.lit(1)).over(space).alias("all"))
+    starts = numbered.where(F.col("before").isNull() | (F.col("before") != F.col("occupancystate")))
+    return starts.select("spaceid", "occupancystate", F.col("event_timestamp").alias("started"),
+                         F.lead("event_timestamp").over(order).alias("ended"),
+                         (F.coalesce(F.lead("n").over(order), F.col("all") + 1) - F.col("n")).alias("events"))
+
+
+def state_spells(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, busy_events: int = BUSY_EVENTS) -> DataFrame:
     """Spells of the occupancy history: ``spaceid, occupancystate, started,
     ended, events, duration_seconds``. ``ended`` is the time of the next
     event with a different state, NULL for a space's last spell."""
-    seq = event_sequence(events, bucket_seconds=bucket_seconds)
-    last = F.max(F.struct(F.col("event_timestamp").alias("t"), F.col("next_ts").alias("n"))).alias("last")
-    spells = seq.groupBy("spaceid", "spell_start").agg(
-        F.min("occupancystate").alias("occupancystate"), F.count(F.lit(1)).alias("events"), last)
-    return spells.select(
-        "spaceid", "occupancystate", F.col("spell_start").alias("started"),
-        F.col("last.n").alias("ended"), "events",
-        seconds_between(F.col("spell_start"), F.col("last.n")).alias("duration_seconds"))
+    events = events.select("spaceid", "event_timestamp", "occupancystate").dropna()
+    # At most one in ``busy_events`` rows, so they can be sent to every task.
+    busy = F.broadcast(events.groupBy("spaceid").count().where(F.col("count") > busy_events).select("spaceid"))
+    spells = _spells_in_order(events.join(busy, "spaceid", "left_anti")).unionByName(
+        _spells_in_buckets(events.join(busy, "spaceid", "left_semi"), bucket_seconds))
+    return spells.withColumn("duration_seconds", seconds_between(F.col("started"), F.col("ended")))
