@@ -3,11 +3,11 @@ dwell, turnover, utilisation, rollups and current availability."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.time import (
-    MICROS_PER_HOUR, utc_date, utc_hour_of_day, utc_hour_start, utc_iso_weekday,
+    MICROS_PER_HOUR, utc_date, utc_hour_of_day, utc_iso_weekday,
 )
 from curbside.operators.quantiles import exact_median
 from curbside.operators.spells import event_sequence, state_spells
@@ -36,23 +36,45 @@ def observed_spells(history: DataFrame, spells: DataFrame | None = None) -> Data
 
 
 def occupancy_by_blockface_hour(history: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Occupied share of observed meter time per blockface and UTC hour."""
-    sp = observed_spells(history).where(F.col("until") > F.col("started"))
+    """Occupied share of observed meter time per blockface and UTC hour.
+
+    Times are summed per space only for the hours in which a spell begins or ends. In
+    the hours between, the space counts as a whole hour in a running total of its
+    blockface, so the work grows with the spells and not with the hours they last.
+    """
+    hour, began, until = F.lit(MICROS_PER_HOUR), F.unix_micros("started"), F.unix_micros("until")
+    spells = observed_spells(history).where(F.col("until") > F.col("started")).select(
+        "spaceid", (F.col("occupancystate") == OCCUPIED).cast("long").alias("taken"), began.alias("began"), until.alias("until"),
+        F.floor(began / hour).alias("first"), F.floor((until - 1) / hour).alias("last"))
+    # ``whole``: from the hour after the first until the one before the last, one more space is there all the time.
+    whole = (F.col("last") > F.col("first") + 1).cast("long")
+    begin = F.struct(F.col("first").alias("hour"), (F.least("until", (F.col("first") + 1) * hour) - F.col("began")).alias("time"),
+                     whole.alias("begin"), F.lit(0).cast("long").alias("end"))
+    end = F.struct(F.col("last").alias("hour"), (F.col("until") - F.col("last") * hour).alias("time"),
+                   F.lit(0).cast("long").alias("begin"), whole.alias("end"))
+    pieces = spells.select("spaceid", "taken", F.inline(F.when(F.col("last") > F.col("first"), F.array(begin, end)).otherwise(F.array(begin))))
+    sums = [x for c in ("time", "begin", "end") for x in (F.sum(c).alias(c), F.sum(F.col(c) * F.col("taken")).alias(f"taken_{c}"))]
+    per_space = pieces.groupBy("spaceid", "hour").agg(*sums)
     inv = inventory.where(F.col("blockface").isNotNull()).select("spaceid", "blockface")
-    sp = sp.join(inv, "spaceid")
-    last_hour = F.timestamp_micros(F.unix_micros("until") - F.lit(1))
-    hours = F.sequence(utc_hour_start(F.col("started")), utc_hour_start(last_hour), F.expr("INTERVAL 1 HOUR"))
-    parts = sp.withColumn("hour_start", F.explode(hours))
-    h0 = F.unix_micros("hour_start")
-    lo = F.greatest(F.unix_micros("started"), h0)
-    hi = F.least(F.unix_micros("until"), h0 + F.lit(MICROS_PER_HOUR))
-    parts = parts.withColumn("secs", _micros_to_seconds(hi - lo)).where(F.col("secs") > 0)
-    out = parts.groupBy("blockface", "hour_start").agg(
-        F.sum("secs").alias("observed_seconds"),
-        F.sum(F.when(F.col("occupancystate") == OCCUPIED, F.col("secs")).otherwise(F.lit(0.0))).alias("occupied_seconds"),
-        F.countDistinct("spaceid").alias("spaces"))
-    return out.select("blockface", "hour_start", "observed_seconds", "occupied_seconds",
-                      (F.col("occupied_seconds") / F.col("observed_seconds")).alias("occupancy_rate"), "spaces")
+    changes = per_space.join(inv, "spaceid").groupBy("blockface", "hour").agg(
+        F.count(F.lit(1)).alias("spaces"), *[F.sum(c).alias(c) for c in per_space.columns[2:]])
+
+    order = Window.partitionBy("blockface").orderBy("hour")
+    after = changes.select("*", F.sum(F.col("begin") - F.col("end")).over(order).alias("on"),
+                           F.sum(F.col("taken_begin") - F.col("taken_end")).over(order).alias("taken_on"), F.lead("hour").over(order).alias("next"))
+    hours = after.withColumn("h", F.explode(F.sequence("hour", F.when(F.col("on") > 0, F.col("next") - 1).otherwise(F.col("hour")))))
+    own = F.col("h") == F.col("hour")
+
+    def total(change: str, on: str, begin: str, unit: Column) -> Column:
+        return F.when(own, F.col(change) + (F.col(on) - F.col(begin)) * unit).otherwise(F.col(on) * unit)
+
+    return hours.select(
+        "blockface", F.timestamp_micros(F.col("h") * hour).alias("hour_start"),
+        _micros_to_seconds(total("time", "on", "begin", hour)).alias("observed_seconds"),
+        _micros_to_seconds(total("taken_time", "taken_on", "taken_begin", hour)).alias("occupied_seconds"),
+        total("spaces", "on", "begin", F.lit(1)).alias("spaces")).select(
+        "blockface", "hour_start", "observed_seconds", "occupied_seconds",
+        (F.col("occupied_seconds") / F.col("observed_seconds")).alias("occupancy_rate"), "spaces")
 
 
 def hour_of_week_profile(by_hour: DataFrame) -> DataFrame:
