@@ -23,30 +23,32 @@ BLOCKFACE_PRIOR_HOURS = 5000.0
 PERSISTENCE_HOURS = 6.0
 
 
-def vacancy_profile(by_hour: DataFrame, cell_prior_hours: float | None = None,
+def hour_of_week_sums(by_hour: DataFrame) -> DataFrame:
+    """Vacant and observed seconds per blockface, weekday and hour, from
+    ``occupancy_by_blockface_hour`` rows: all that the forecast learns from them."""
+    return by_hour.groupBy("blockface", utc_iso_weekday(F.col("hour_start")).alias("dow"), utc_hour_of_day(F.col("hour_start")).alias("hour")).agg(
+        F.sum(F.col("observed_seconds") - F.col("occupied_seconds")).alias("vac"), F.sum("observed_seconds").alias("obs"),
+        F.count(F.lit(1)).alias("support_hours"), F.max("hour_start").alias("last_hour"))
+
+
+def vacancy_profile(sums: DataFrame, cell_prior_hours: float | None = None,
                     blockface_prior_hours: float | None = None):
-    """Fit the profile from ``occupancy_by_blockface_hour`` rows.
+    """Fit the profile from ``hour_of_week_sums``, which are read several times.
 
     Returns ``(cells, blockfaces, city)``: per (blockface, dow, hour)
     estimates, per-blockface fallbacks, and the city-wide vacant share.
     The priors are pseudo-observations in meter-hours."""
     cell_prior_hours = CELL_PRIOR_HOURS if cell_prior_hours is None else cell_prior_hours
     blockface_prior_hours = BLOCKFACE_PRIOR_HOURS if blockface_prior_hours is None else blockface_prior_hours
-    g = by_hour.select("blockface", utc_iso_weekday(F.col("hour_start")).alias("dow"),
-                       utc_hour_of_day(F.col("hour_start")).alias("hour"),
-                       (F.col("observed_seconds") - F.col("occupied_seconds")).alias("vac"),
-                       F.col("observed_seconds").alias("obs"))
-    city = g.agg(F.sum("vac") / F.sum("obs")).first()[0]
+    city = sums.agg(F.sum("vac") / F.sum("obs")).first()[0]
     city = 0.5 if city is None else float(city)
     b_w = blockface_prior_hours * HOUR_SECONDS
-    blockfaces = g.groupBy("blockface").agg(F.sum("vac").alias("v"), F.sum("obs").alias("o")).select(
+    blockfaces = sums.groupBy("blockface").agg(F.sum("vac").alias("v"), F.sum("obs").alias("o")).select(
         "blockface", ((F.col("v") + F.lit(b_w * city)) / (F.col("o") + F.lit(b_w))).alias("p_blockface"))
     c_w = cell_prior_hours * HOUR_SECONDS
-    cells = g.groupBy("blockface", "dow", "hour").agg(
-        F.sum("vac").alias("v"), F.sum("obs").alias("o"), F.count(F.lit(1)).alias("support_hours")) \
-        .join(blockfaces, "blockface") \
+    cells = sums.join(blockfaces, "blockface") \
         .select("blockface", "dow", "hour", "support_hours",
-                ((F.col("v") + F.lit(c_w) * F.col("p_blockface")) / (F.col("o") + F.lit(c_w))).alias("p_cell"))
+                ((F.col("vac") + F.lit(c_w) * F.col("p_blockface")) / (F.col("obs") + F.lit(c_w))).alias("p_cell"))
     return cells, blockfaces, city
 
 
@@ -84,8 +86,9 @@ def forecast_vacancy(by_hour: DataFrame, history: DataFrame, inventory: DataFram
     """``blockface, hours_ahead, target_hour, p_vacant, support_hours`` for the
     ``horizon_hours`` hours after the last observed hour: the current vacant
     share, fading with the hours ahead into the learned profile."""
-    cells, blockfaces, _ = vacancy_profile(by_hour)
-    last = by_hour.agg(F.max("hour_start")).first()[0]
+    sums = hour_of_week_sums(by_hour).checkpoint()  # else the whole history is read anew for each use
+    cells, blockfaces, _ = vacancy_profile(sums)
+    last = sums.agg(F.max("last_hour")).first()[0]
     cols = ["blockface", "hours_ahead", "target_hour", "p_vacant", "support_hours"]
     if last is None:
         return by_hour.sparkSession.createDataFrame(
@@ -107,7 +110,7 @@ def holdout_error(by_hour: DataFrame, history: DataFrame, inventory: DataFrame,
     train = by_hour.where(F.col("hour_start") < F.lit(cutoff))
     end = F.timestamp_micros(F.unix_micros(F.lit(cutoff)) + F.lit(horizon_hours * MICROS_PER_HOUR))
     test = by_hour.where((F.col("hour_start") >= F.lit(cutoff)) & (F.col("hour_start") < end))
-    cells, blockfaces, city = vacancy_profile(train)
+    cells, blockfaces, city = vacancy_profile(hour_of_week_sums(train).checkpoint())
     actual = test.select(
         "blockface", F.col("hour_start").alias("target_hour"),
         (F.floor((F.unix_micros("hour_start") - F.unix_micros(F.lit(cutoff))) / F.lit(MICROS_PER_HOUR)) + 1)
