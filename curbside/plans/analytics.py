@@ -232,11 +232,16 @@ def busiest_sensors(history: DataFrame, k: int = 20) -> DataFrame:
 
 def approx_distinct_spaces(enriched: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct reporting spaces per blockface and UTC day with a
-    HyperLogLog++ sketch; the estimate is clipped to ``[1, rows]``."""
+    HyperLogLog++ sketch; the estimate is clipped to ``[1, rows]``.
+
+    Each space is counted once per day first, and each task gets whole groups: it
+    holds sketches of its own groups only, not one of every group it has a row of.
+    """
     df = enriched.where(F.col("spaceid").isNotNull() & F.col("blockface").isNotNull()
                         & F.col("event_timestamp").isNotNull())
-    agg = df.groupBy("blockface", utc_date(F.col("event_timestamp")).alias("day")).agg(
-        F.approx_count_distinct("spaceid", rsd).alias("e"), F.count(F.lit(1)).alias("n"))
+    spaces = df.groupBy("blockface", utc_date(F.col("event_timestamp")).alias("day"), "spaceid").agg(F.count(F.lit(1)).alias("rows"))
+    agg = spaces.repartition("blockface", "day").groupBy("blockface", "day").agg(
+        F.approx_count_distinct("spaceid", rsd).alias("e"), F.sum("rows").alias("n"))
     est = F.least(F.greatest(F.col("e"), F.lit(1)), F.col("n")).cast("long")
     return agg.select("blockface", "day", est.alias("spaces_estimate"))
 
