@@ -21,12 +21,10 @@ def parse_event_time(text: Column) -> Column:
     """Event-time text to a UTC timestamp; anything malformed or impossible
     (``n/a``, empty, ``2026-02-30T...``, hour 24) gives NULL, never an error.
 
-    One format check, then one parse: Spark's fraction pattern accepts 1 to 9
-    digits and keeps microseconds, Spark's timestamp precision.
+    One format check, then one cast, which is several times faster than parsing by a
+    pattern; it keeps microseconds, Spark's timestamp precision.
     """
-    normalized = F.concat(F.translate(text, "T", " "), F.lit("Z"))
-    parsed = F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]X"))
-    return F.when(text.rlike(EVENT_TIME_PATTERN), parsed)
+    return F.when(text.rlike(EVENT_TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def utc_instant(text: str) -> Column:

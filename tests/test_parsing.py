@@ -1,3 +1,6 @@
+from pyspark.sql import functions as F
+
+from curbside.functions.time import parse_event_time
 from curbside.plans.replies import FALLBACK_MESSAGE, parse_replies, reply_markers
 from curbside.sources.raw_json import scan_documents, validate_documents
 
@@ -61,3 +64,11 @@ def test_parse_replies_and_markers(spark):
                      for r in reply_markers(parse_replies(replies)).collect())
     assert markers == [(0, 0, "S1", 34.05, -118.25, True), (0, 1, "7", None, None, False),
                        (6, 0, "S2", None, None, True)]
+
+
+def test_event_times_at_the_edges_of_the_calendar(spark):
+    micros = {"0000-01-01T00:00:00": -62_167_219_200_000_000, "1969-12-31T23:59:59.1234567": -876_544,
+              "2000-02-29 00:00:00.5": 951_782_400_500_000, "9999-12-31T23:59:59.999999999": 253_402_300_799_999_999,
+              "1900-02-29 00:00:00": None, "2026-03-01T24:00:00": None, "2026-03-01T23:59:60": None, "2026-00-10T00:00:00": None}
+    texts = spark.createDataFrame([(t,) for t in micros], "t string")
+    assert {r.t: r.m for r in texts.select("t", F.unix_micros(parse_event_time(F.col("t"))).alias("m")).collect()} == micros
