@@ -1,14 +1,14 @@
 """Meter versions, rewritten histories and states at given moments, on small tables."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from curbside.jobs import assistant
 from curbside.jobs.common import history, tables
 from curbside.operators.merge import read_history, read_settled
-from curbside.plans import meter_history, pipeline
+from curbside.plans import meter_history, pipeline, staleness
 from curbside.plans.pipeline import Warehouse
-from curbside.schemas import INVENTORY_SNAPSHOTS
+from curbside.schemas import FEED_EVENTS, INVENTORY_SNAPSHOTS
 from tests.fixtures import BATCH_1, BATCH_2, L1, feed
 
 
@@ -76,3 +76,18 @@ def test_recommendations_against_brute_force(spark, data_dir):
     assert {d: [r.spots, r.grounded, r.vacant, r.occupied] for d, r in got.items()} == expected
     assert all(r.vacant_share == (r.vacant / r.grounded if r.grounded else None) for r in got.values())
     assert sum(r.vacant for r in got.values())
+
+
+def test_long_lasting_states_are_not_spread_over_their_hours(spark):
+    day = [datetime(2024, 1, 1), datetime(2024, 3, 1)]
+    events = [("A", "VACANT", day[0]), ("A", "OCCUPIED", day[1]), ("B", "OCCUPIED", day[0]), ("B", "X", day[0] + timedelta(minutes=35))]
+    history = spark.createDataFrame([(s, state, t.replace(tzinfo=UTC)) for s, state, t in events], "spaceid string, occupancystate string, event_timestamp timestamp")
+    # The last event of A lands two hours late.
+    feed = spark.createDataFrame([(s, state, t.isoformat(), "b", t + timedelta(hours=2 if t == day[1] else 0)) for s, state, t in events], FEED_EVENTS)
+    shares = staleness.stale_state_share(history, feed)
+    assert shares._jdf.queryExecution().optimizedPlan().toString().count("explode(sequence(") == 1  # the loads of all spaces together
+    got = [(r.vacant_seconds, r.taken_seconds, r.missed_seconds) for r in shares.orderBy("loaded_at").collect()]
+    hours = 60 * 24
+    assert len(got) == hours + 3
+    assert got[:hours - 1] == [(3600.0, 0.0, 0.0)] * (hours - 1)
+    assert got[hours - 1:] == [(3600.0, 300.0, 0.0)] + [(3600.0, 3600.0, 0.0)] * 2 + [(0.0, 0.0, 0.0)]
