@@ -24,8 +24,10 @@ from curbside.functions.geo import EARTH_RADIUS_M, haversine_m, unit_vector
 from curbside.session import ensure_checkpoint_dir
 
 BASE_EDGE_M = 25.0
-#: Radius of the first ring around a search point, and how much wider each next one is.
+#: Largest first ring around a search point, and how much wider each next one is.
 FIRST_RING_M, RING_GROWTH = 200.0, 4
+#: Targets that a first ring should hold where there are any.
+FEW_TARGETS = 8
 _OFFSETS = [list(o) for o in itertools.product((-1, 0, 1), repeat=3)]
 
 
@@ -128,18 +130,29 @@ def nearest_target(queries: DataFrame, targets: DataFrame, *, key: list[str], q_
     return found
 
 
+def first_ring_for(targets: DataFrame, lat: str, lng: str) -> float:
+    """Radius of a first ring that holds a few targets however densely they lie: their
+    mean number in the grid cells where there are any, scaled to the ring."""
+    placed = targets.where(F.col(lat).isNotNull() & F.col(lng).isNotNull())
+    cells = _with_cell(placed, lat, lng, F.lit(level_for_radius_value(FIRST_RING_M))).groupBy("__cx", "__cy", "__cz").count()
+    mean = cells.agg(F.avg("count")).first()[0] or 0.0
+    return max(BASE_EDGE_M, FIRST_RING_M / math.sqrt(max(1.0, mean / FEW_TARGETS)))
+
+
 def nearest_rows(queries: DataFrame, targets: DataFrame, *, q_lat: str, q_lng: str, t_lat: str, t_lng: str,
-                 radius: str, k: str, rows: str, on: tuple[str, ...] = (), first_ring: float = FIRST_RING_M) -> DataFrame:
+                 radius: str, k: str, rows: str, on: tuple[str, ...] = (), first_ring: float | None = None) -> DataFrame:
     """Pairs within each query's ``radius`` that hold its nearest ``k`` rows, where a
     target stands for ``rows`` rows. Columns as in ``radius_pairs``; some pairs beyond
     the k nearest may be left.
 
     Searches growing rings. A query is answered by the first ring that holds k rows, or
     that covers its radius: whatever is nearer than a found row lies in the same ring. So a
-    radius of many kilometres costs no more than the nearest few targets.
+    radius of many kilometres costs no more than the nearest few targets. The first ring
+    is chosen by how densely the targets lie, unless ``first_ring`` is given.
     """
     ensure_checkpoint_dir(queries.sparkSession)
-    own, pending, found, ring = queries.columns, queries.distinct().checkpoint(), None, first_ring
+    own, pending, found = queries.columns, queries.distinct().checkpoint(), None
+    ring = first_ring or first_ring_for(targets, t_lat, t_lng)
     while True:
         last = ring >= math.pi * EARTH_RADIUS_M  # all of the sphere
         covered = F.lit(last) | (F.col(radius) <= ring)

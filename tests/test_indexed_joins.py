@@ -130,3 +130,12 @@ def test_a_place_named_often_looks_for_its_meter_once(spark, monkeypatch):
     got = {r.reply_id: (r.nearest_spaceid, r.grounded) for r in spatial.reply_spot_check(markers, meters).collect()}
     assert got.pop(31) == (None, False) and got.pop(30)[1] is False
     assert len(got) == 30 and set(got.values()) == {("A", True)} and looked == [3]
+
+
+def test_dense_targets_are_searched_in_small_rings(spark):
+    rnd = random.Random(5)
+    spots = [(i, 34 + rnd.gauss(0, 0.001), -118 + rnd.gauss(0, 0.001), 1) for i in range(5000)]
+    queries = spark.createDataFrame([(34.0, -118.0, 500.0, 3)], "lat double, lng double, radius double, k int")
+    targets = spark.createDataFrame(spots, "id long, t_lat double, t_lng double, n int")
+    pairs = nearest_rows(queries, targets, q_lat="lat", q_lng="lng", t_lat="t_lat", t_lng="t_lng", radius="radius", k="k", rows="n")
+    assert 3 <= pairs.count() < 1000  # of about 4,000 spots within 200 m
