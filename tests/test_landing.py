@@ -42,6 +42,18 @@ def test_a_landing_stopped_midway_is_completed_by_the_next(spark, scratch):
     assert landing.scan_zone(spark, zone).count() == len(BATCH_1)
 
 
+def test_landed_rows_are_read_without_a_shuffle(spark, scratch):
+    zone, setting = f"{scratch}/raw", "spark.sql.autoBroadcastJoinThreshold"
+    landing.land_event_batches(feed(spark, BATCH_1), zone)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as if there were very many batches
+    try:
+        plan = landing._stored(spark, zone)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_retention_ledger(spark, scratch):
     zone = f"{scratch}/raw"
     landing.land_event_batches(feed(spark, BATCH_1 + BATCH_2), zone)
