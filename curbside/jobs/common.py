@@ -2,8 +2,8 @@
 
 The analytical jobs read the occupancy history, the inventory and the
 enriched table as stored tables -- as they would in production, where the
-scheduled refresh maintains them. The first job over a folder runs that
-refresh into a warehouse below ``spark.checkpoint.dir``; later jobs over the
+scheduled refresh maintains them. The first job over a folder that needs one of
+them builds it in a warehouse below ``spark.checkpoint.dir``; later jobs over the
 same, unchanged source files reuse it. A changed source file (size or
 modification time) gives a new warehouse.
 """
@@ -24,7 +24,10 @@ from curbside.sources import storage, versions
 from curbside.sources.tables import Tables, table_path
 
 _SOURCES = ("feed_events", "meter_inventory")
-_built: dict[tuple, Warehouse] = {}
+HISTORY, INVENTORY_TABLE, ENRICHED_TABLE = "history", "inventory", "enriched"
+#: In the order in which they are built, the enriched table from the other two.
+ALL_TABLES = (HISTORY, INVENTORY_TABLE, ENRICHED_TABLE)
+_built: dict[tuple, tuple[Warehouse, set[str]]] = {}
 _lock = threading.Lock()
 
 
@@ -42,29 +45,40 @@ def _signature(spark: SparkSession, folder: str) -> str:
     return hashlib.sha256("|".join(sorted(parts)).encode()).hexdigest()
 
 
-def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The refreshed warehouse of ``folder``'s current source files."""
+def _build(spark: SparkSession, folder: str, wh: Warehouse, table: str) -> None:
+    t = tables(spark, folder)
+    if table == HISTORY:
+        pipeline.load_occupancy(t.feed_events, wh)
+        ensure_history(spark, wh.occupancy)
+    elif table == INVENTORY_TABLE:
+        pipeline.publish_inventory(t.meter_inventory, wh)
+    else:
+        pipeline.publish_enriched(spark, wh)
+
+
+def warehouse(spark: SparkSession, folder: str, needed: tuple[str, ...] = ALL_TABLES) -> Warehouse:
+    """The warehouse of ``folder``'s current source files, with at least the tables
+    ``needed``: a job over the history alone doesn't wait for the enriched table."""
     key = (storage_root(spark), folder, _signature(spark, folder))
     with _lock:
-        wh = _built.get(key)
-        if wh is None:
-            wh = new_warehouse(spark, "warehouse")
-            t = tables(spark, folder)
-            pipeline.load_occupancy(t.feed_events, wh)
-            ensure_history(spark, wh.occupancy)
-            pipeline.build_enriched(spark, t.meter_inventory, wh)
-            _built[key] = wh
+        if key not in _built:
+            _built[key] = new_warehouse(spark, "warehouse"), set()
+        wh, built = _built[key]
+        for table in needed:
+            if table not in built:
+                _build(spark, folder, wh, table)
+                built.add(table)
         return wh
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
     """The occupancy history the hourly loads of the feed produce."""
-    return read_history(spark, warehouse(spark, folder).occupancy)
+    return read_history(spark, warehouse(spark, folder, (HISTORY,)).occupancy)
 
 
 def inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The deduplicated meter inventory."""
-    return versions.read_version(spark, warehouse(spark, folder).inventory, schema=INVENTORY)
+    return versions.read_version(spark, warehouse(spark, folder, (INVENTORY_TABLE,)).inventory, schema=INVENTORY)
 
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,14 +79,25 @@ def load_occupancy(feed: DataFrame, wh: Warehouse) -> bool:
     return fold_events(clean_events(feed), wh.occupancy)
 
 
-def build_enriched(spark: SparkSession, raw_inventory: DataFrame, wh: Warehouse) -> DataFrame:
-    """Rebuild the inventory and enriched tables from the raw snapshot and the
-    stored history; both are published as new versions, the enriched table laid
-    out for searches by point. Returns the enriched table read back."""
+def publish_inventory(raw_inventory: DataFrame, wh: Warehouse) -> None:
+    """Publish the deduplicated inventory of a raw snapshot as a new version."""
     versions.publish(build_inventory(raw_inventory), wh.inventory)
+
+
+def publish_enriched(spark: SparkSession, wh: Warehouse) -> None:
+    """Publish the stored history with the locations of the stored inventory as a new
+    version, laid out for searches by point."""
     inventory = versions.read_version(spark, wh.inventory, schema=INVENTORY)
     history = read_history(spark, wh.occupancy)
     versions.publish(along_curve(enrich_occupancy(history, inventory), inventory), wh.enriched, options=ROW_GROUPS, counts=coverage())
+
+
+def build_enriched(spark: SparkSession, raw_inventory: DataFrame, wh: Warehouse) -> DataFrame:
+    """Rebuild the inventory and enriched tables from the raw snapshot and the
+    stored history; both are published as new versions. Returns the enriched table
+    read back."""
+    publish_inventory(raw_inventory, wh)
+    publish_enriched(spark, wh)
     return read_enriched(spark, wh)
 
 

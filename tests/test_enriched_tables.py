@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.functions.geo import bounding_box
+from curbside.jobs import common
 from curbside.operators.clean import build_inventory
 from curbside.operators.enrich import enrich_occupancy
 from curbside.operators.layout import along_curve
@@ -16,6 +17,7 @@ from curbside.operators.merge import read_history
 from curbside.plans import pipeline
 from curbside.plans.pipeline import Warehouse
 from curbside.schemas import ENRICHED
+from curbside.sources import versions
 from tests.fixtures import BATCH_1, BATCH_2, L2, feed, inventory
 
 
@@ -77,3 +79,14 @@ def test_a_search_by_point_skips_most_row_groups(spark, scratch):
     assert spark.read.parquet(f"{scratch}/along the curve").count() == len(spots)
     hit, total = groups["along the curve"]
     assert total >= 20 and hit <= total / 5 and groups["as it is"][0] >= total - 1, groups
+
+
+def test_jobs_over_the_history_build_no_enriched_table(spark, scratch):
+    feed(spark, BATCH_1 + BATCH_2).write.parquet(f"{scratch}/feed_events.parquet")
+    inventory(spark).write.parquet(f"{scratch}/meter_inventory.parquet")
+    rows = common.history(spark, scratch).count()
+    assert common.inventory(spark, scratch).count() == 7
+    wh = common.warehouse(spark, scratch, (common.HISTORY,))
+    assert versions.latest_version(spark, wh.enriched) is None
+    assert common.enriched(spark, scratch).count() == rows
+    assert common.warehouse(spark, scratch) == wh and versions.latest_version(spark, wh.enriched) == 1
