@@ -170,7 +170,12 @@ def store_rows(settled: DataFrame, waiting: DataFrame, path: str, schema: Struct
     try:
         if follow:
             stored = prune_to_dates(read_settled(spark, path, schema), event_dates(settled))
-            follow(_by_key(stored, settled, "left_semi").select(*schema.fieldNames()), waiting.select(*schema.fieldNames()))
+            # Kept, as other tables look at these rows several times: each time would shuffle both tables anew.
+            decided = _by_key(stored, settled, "left_semi").select(*schema.fieldNames()).persist()
+            try:
+                follow(decided, waiting.select(*schema.fieldNames()))
+            finally:
+                decided.unpersist()
         versions.publish(waiting.coalesce(1), waiting_table(path))
     finally:
         waiting.unpersist()

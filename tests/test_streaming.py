@@ -5,10 +5,10 @@ from datetime import timedelta
 
 import pytest
 
-from curbside.operators.clean import build_inventory, history_from_feed
+from curbside.operators.clean import build_inventory, clean_events, history_from_feed
 from curbside.operators.enrich import enrich_occupancy
 from curbside.operators.latest import latest_per_key
-from curbside.operators.merge import event_dates, merge_into_history, prune_to_dates, read_history, read_settled
+from curbside.operators.merge import event_dates, fold_events, merge_into_history, prune_to_dates, read_history, read_settled
 from curbside.schemas import ENRICHED
 from curbside.sources import versions
 from curbside.sources.landing import land_event_batches
@@ -108,3 +108,11 @@ def test_a_merge_reads_exactly_the_dates_of_its_batch(spark, scratch):
     assert sorted(str(r.event_date) for r in pruned.collect()) == ["1970-01-01", "2024-01-02"]
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [event_date" in plan and " IN (1970-01-01,2024-01-02)" in plan
+
+
+def test_settled_rows_are_computed_once_for_the_tables_that_follow(spark, scratch):
+    seen = []
+    for batch in (BATCH_1, BATCH_2):
+        fold_events(clean_events(feed(spark, batch)), f"{scratch}/history",
+                    lambda settled, waiting: seen.append((settled.count(), settled.storageLevel.useMemory)))
+    assert seen == [(0, True), (4, True)]
