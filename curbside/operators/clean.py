@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from curbside.functions.text import decimal_to_double
 from curbside.functions.time import parse_event_time
 
-EVENT_KEY = ("spaceid", "event_timestamp")
+#: The time comes first: rows are sorted by this key, and numbers compare much faster than ids.
+EVENT_KEY = ("event_timestamp", "spaceid")
 
 
 def clean_events(feed: DataFrame, time_col: str = "eventtime",

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from curbside.functions.geo import EARTH_RADIUS_M
+from curbside.operators.clean import dedupe_events_keep_hour
 from curbside.operators.components import connected_components
 from curbside.operators.quantiles import exact_median
 from curbside.operators.radius import nearest_target, radius_pairs
@@ -109,3 +110,9 @@ def test_exact_median(spark):
                                "g string, v int")
     got = {r.g: r.median for r in exact_median(df, "g", "v").collect()}
     assert got == {"a": 3.0, "b": 4.0}
+
+
+def test_copies_of_events_are_sorted_by_time_before_the_slower_ids(spark):
+    events = spark.createDataFrame([], "spaceid string, occupancystate string, event_timestamp timestamp, landing_hour timestamp_ntz")
+    plan = dedupe_events_keep_hour(events)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [event_timestamp" in plan and "Sort [spaceid" not in plan
