@@ -2,7 +2,8 @@
 
 Places near each other mostly lie near each other on the curve. In a file sorted along it,
 each row group covers a small area, and a search skips all groups outside its bounding
-box by their statistics. Rows are sorted within each task, without a shuffle.
+box by their statistics. Rows are dealt out to tasks of bounded size first, so that none
+has to sort a large part of a long table.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def curve_position(lat: Column, lng: Column, around: tuple[float, float, float])
 
 
 def along_curve(df: DataFrame, places: DataFrame, lat: str = "latitude", lng: str = "longitude") -> DataFrame:
-    """``df`` with the rows of each partition sorted along the curve. The square is where
+    """``df`` in partitions of bounded size, each sorted along the curve. The square is where
     nearly all ``places`` lie, so a few wrong coordinates don't stretch it. Rows without
     coordinates come last."""
     found = places.agg(*[F.percentile_approx(c, [0.01, 0.99]) for c in (lat, lng)]).first()
@@ -38,4 +39,6 @@ def along_curve(df: DataFrame, places: DataFrame, lat: str = "latitude", lng: st
         return df
     (south, north), (west, east) = found
     side = max(north - south, east - west, 1e-6) * 1.1
-    return df.sortWithinPartitions(curve_position(F.col(lat), F.col(lng), (south - side / 20, west - side / 20, side)).asc_nulls_last())
+    place = curve_position(F.col(lat), F.col(lng), (south - side / 20, west - side / 20, side))
+    # Adaptive execution splits places with very many rows over several tasks.
+    return df.withColumn("place", place).hint("rebalance", "place").sortWithinPartitions(F.col("place").asc_nulls_last()).drop("place")

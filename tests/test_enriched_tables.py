@@ -90,3 +90,16 @@ def test_jobs_over_the_history_build_no_enriched_table(spark, scratch):
     assert versions.latest_version(spark, wh.enriched) is None
     assert common.enriched(spark, scratch).count() == rows
     assert common.warehouse(spark, scratch) == wh and versions.latest_version(spark, wh.enriched) == 1
+
+
+def test_no_task_sorts_a_whole_large_file(spark):
+    places = spark.range(100_000).coalesce(1).select((34 + F.rand(1)).alias("latitude"), (F.rand(2) - 118).alias("longitude"))
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        sizes = along_curve(places, places).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for key in small:
+            spark.conf.unset(key)
+    assert sum(r["count"] for r in sizes) == 100_000 and max(r["count"] for r in sizes) < 50_000
